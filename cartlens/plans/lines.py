@@ -6,10 +6,11 @@ keys. A line whose order, product, aisle or department is missing is dropped;
 a repeated order header repeats the line. ``orphan_lines`` sets the dropped
 lines aside with the reason.
 
-Join plan: the line tables are the fact; the product dimension (products with
-their aisle and department names) is joined on ``product_id`` first and the
-order headers on ``order_id`` last, so that the result leaves the join
-hash-partitioned by ``order_id`` whenever that join shuffles. Per-order
+Join plan: the line tables are the fact and every join keeps them on the
+streaming side: products on ``product_id`` first, then aisles and
+departments (each joined directly, so size estimates stay those of the small
+tables), and the order headers on ``order_id`` last, so that the result
+leaves the join hash-partitioned by ``order_id`` whenever that join shuffles. Per-order
 aggregations downstream (basket sizes, department flags, aisle sets) then need
 no further exchange. Spark picks broadcast or sort-merge joins from the size
 of each side, and adaptive execution splits a hot product key (one staple can
@@ -72,7 +73,9 @@ def order_lines(tables: Tables, view_name: str | None = None) -> DataFrame:
     """
     lines = (
         all_line_rows(tables)
-        .join(product_dimension(tables), "product_id")
+        .join(tables.products, "product_id")
+        .join(tables.aisles, "aisle_id")
+        .join(tables.departments, "department_id")
         .join(tables.orders, "order_id")
         .select(*LINE_COLUMNS)
     )
