@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.plans import affinity, baskets, customers, prediction, products, quality
 from cartlens.plans.lines import order_lines, orphan_lines
 from cartlens.plans.report import basket_report
-from cartlens.session import database_name, workspace
+from cartlens.session import database_name, shared_root, workspace
 from cartlens.sources import catalog
 from cartlens.sources.tables import (
     read_table,
@@ -302,7 +302,7 @@ def product_association_rules_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def frequent_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product sets in at least 1% of baskets."""
-    workspace(spark, "frequent_itemsets", data_dir)
+    shared_root(spark)
     return affinity.frequent_itemsets(_lines(spark, data_dir))
 
 
@@ -435,4 +435,5 @@ def stream_product_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reorder probability of every previously bought product for customers with a train order."""
+    shared_root(spark)
     return prediction.reorder_prediction(read_tables(spark, data_dir))

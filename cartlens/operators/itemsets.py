@@ -31,11 +31,15 @@ def frequent_itemsets(
     Returns ``items`` (ascending, no repeats), ``size``, ``order_count`` and
     ``support`` (order_count divided by the number of baskets).
     """
-    pairs = basket_items.select(basket_col, item_col).filter(F.col(item_col).isNotNull()).distinct()
-    baskets = basket_items.select(basket_col).distinct().agg(F.count(F.lit(1))).scalar()
+    # The input (usually the order-line view with its joins) is evaluated once.
+    pairs = basket_items.select(basket_col, item_col).distinct().checkpoint()
+    baskets = pairs.select(basket_col).distinct().count()
+    pairs = pairs.filter(F.col(item_col).isNotNull())
+    if baskets == 0:
+        return _empty(basket_items, item_col)
 
     def frequent(counts: DataFrame) -> DataFrame:
-        return counts.filter(F.col("order_count") / baskets >= F.lit(min_support))
+        return counts.filter(F.col("order_count") / F.lit(baskets) >= F.lit(min_support))
 
     level = frequent(
         pairs.groupBy(item_col).agg(F.count(F.lit(1)).alias("order_count"))
@@ -58,13 +62,14 @@ def frequent_itemsets(
                 F.concat("items", F.array(item_col)).alias("items"),
                 F.col(item_col).alias("_last"),
             )
+            .checkpoint()
         )
         counts = frequent(extended.groupBy("items").agg(F.count(F.lit(1)).alias("order_count")))
         counts = counts.checkpoint()
         if counts.isEmpty():
             break
         results.append(counts)
-        occurrences = extended.join(counts.select("items"), "items", "left_semi").checkpoint()
+        occurrences = extended.join(counts.select("items"), "items", "left_semi")
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)
@@ -72,5 +77,13 @@ def frequent_itemsets(
         "items",
         F.size("items").alias("size"),
         F.col("order_count").cast("long"),
-        (F.col("order_count") / baskets).alias("support"),
+        (F.col("order_count") / F.lit(baskets)).alias("support"),
+    )
+
+
+def _empty(basket_items: DataFrame, item_col: str) -> DataFrame:
+    spark = basket_items.sparkSession
+    item_type = basket_items.schema[item_col].dataType.simpleString()
+    return spark.createDataFrame(
+        [], f"items array<{item_type}>, size int, order_count bigint, support double"
     )
