@@ -160,12 +160,15 @@ def approx_popular_products(
     none a little below it.
     """
     metrics = product_reorder_metrics(lines).select(*PRODUCT_KEYS, "total_purchases")
+    # One scalar subquery for both figures; Spark computes it once and reuses it.
     stats = metrics.agg(
-        F.percentile_approx("total_purchases", min_percentile, accuracy).alias("v"),
-        F.count(F.lit(1)).alias("g"),
-    )
-    v = stats.select("v").scalar()
-    groups = stats.select("g").scalar()
+        F.struct(
+            F.percentile_approx("total_purchases", min_percentile, accuracy).alias("v"),
+            F.count(F.lit(1)).alias("g"),
+        )
+    ).scalar()
+    v = stats.getField("v")
+    groups = stats.getField("g")
     below = metrics.filter(F.col("total_purchases") < v).agg(F.count(F.lit(1))).scalar()
     rank_of_v = F.when(groups <= 1, F.lit(0.0)).otherwise(below / (groups - 1))
     at_v_kept = rank_of_v >= F.lit(min_percentile)

@@ -77,6 +77,33 @@ def read_tables(spark: SparkSession, path: str) -> Tables:
     )
 
 
+def read_csv_tables(spark: SparkSession, path: str, mode: str = "FAILFAST") -> Tables:
+    """Read the six order tables from CSV exports (``<table>.csv`` with a header line).
+
+    Fields are parsed with the declared types; a doubled quote inside a
+    quoted field stands for one quote (Spark's default backslash escape would
+    cut such a name short); an empty field is null. ``FAILFAST`` stops on the
+    first malformed record instead of nulling it silently.
+    """
+    frames = {
+        name: spark.read.schema(schema)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", mode)
+        .csv(os.path.join(path, f"{name}.csv"))
+        for name, schema in TABLE_SCHEMAS.items()
+    }
+    return Tables(
+        departments=frames["departments"],
+        aisles=frames["aisles"],
+        products=frames["products"],
+        orders=frames["shop_orders"],
+        prior=frames["order_products_prior"],
+        train=frames["order_products_train"],
+    )
+
+
 def tables_from_frames(frames: dict[str, DataFrame]) -> Tables:
     """Build a ``Tables`` holder from DataFrames keyed by declared table name.
 
@@ -113,6 +140,10 @@ def save_table(df: DataFrame, database: str, name: str, location: str, **bucketi
     stops part-way is repaired by running again: overwrite replaces whatever a
     partial write left behind.
     """
+    if bucketing:
+        # One shuffle on the bucket key first, so each task writes whole buckets
+        # (one file per bucket) instead of a file per bucket per task.
+        df = df.repartition(bucketing["buckets"], bucketing["key"])
     writer = df.write.mode("overwrite").format("parquet").option(
         "path", os.path.join(location, name)
     )
@@ -149,15 +180,20 @@ def stored_row_counts(spark: SparkSession, database: str, names: list[str]) -> D
     return out
 
 
-def save_keyed_lines(tables: Tables, database: str, location: str, buckets: int = 64) -> DataFrame:
+def save_keyed_lines(
+    tables: Tables, database: str, location: str, buckets: int | None = None
+) -> DataFrame:
     """Store both line tables bucketed and sorted by ``order_id`` and read them back.
 
     Joins and aggregations on ``order_id`` between bucketed tables with equal
-    bucket counts need no shuffle. The bucket count should be chosen so that a
-    bucket holds a few hundred megabytes at the target scale. Returns the rows
-    read back from both stored tables with a ``source_table`` column.
+    bucket counts need no shuffle. The bucket count should make a bucket a few
+    hundred megabytes at the target scale; by default it is the session's
+    shuffle partition count, which is sized for the data already. Returns the
+    rows read back from both stored tables with a ``source_table`` column.
     """
     spark = tables.orders.sparkSession
+    if buckets is None:
+        buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     _create_database(spark, database, location)
     names = {"order_products_prior": tables.prior, "order_products_train": tables.train}
     for name, df in names.items():

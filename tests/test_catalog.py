@@ -100,3 +100,32 @@ def test_upsert(spark):
     assert merged == [(1, "A", 1, 1), (2, "B3", 7, 2), (3, "C", 3, 3), (4, "D", 4, 4)]
     again = upsert_catalog(upsert_catalog(products, refresh), refresh)
     assert sorted(tuple(r) for r in again.collect()) == merged
+
+
+def test_read_csv_tables(spark, scratch):
+    import tempfile
+    from decimal import Decimal
+
+    from cartlens.sources.tables import read_csv_tables
+
+    folder = tempfile.mkdtemp(dir=scratch)
+    # Made-up CSV exports of the six tables.
+    files = {
+        "departments": "department_id,department\n1,produce\n",
+        "aisles": "aisle_id,aisle\n1,fresh fruits\n",
+        "products": 'product_id,product_name,aisle_id,department_id\n9,"Pie 9"" round, big",1,1\n',
+        "shop_orders": (
+            "order_id,user_id,eval_set,order_number,order_dow,order_hour_of_day,days_since_prior_order\n"
+            "1,1,prior,1,0,8,\n2,1,prior,2,1,9,15.0\n"
+        ),
+        "order_products_prior": "order_id,product_id,add_to_cart_order,reordered\n1,9,1,0\n",
+        "order_products_train": "order_id,product_id,add_to_cart_order,reordered\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w") as fh:
+            fh.write(text)
+    tables = read_csv_tables(spark, folder)
+    assert tables.products.first().product_name == 'Pie 9" round, big'
+    gaps = [r.days_since_prior_order for r in tables.orders.orderBy("order_id").collect()]
+    assert gaps == [None, Decimal("15.00")]
+    assert tables.train.count() == 0
