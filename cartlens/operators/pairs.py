@@ -9,7 +9,7 @@ named so that the first item sorts before the second.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -57,10 +57,53 @@ def top_pairs(
     rank is computed after the top-k (a distributed ``TakeOrderedAndProject``)
     over at most ``n`` rows.
     """
-    from pyspark.sql import Window
-
     ordered = counts.orderBy(F.desc(count_name), F.asc(first), F.asc(second)).limit(n)
     rank = F.rank().over(Window.orderBy(F.desc(count_name))).cast("long")
     return ordered.select(first, second, count_name, rank.alias(rank_name)).orderBy(
         F.desc(count_name), F.asc(first), F.asc(second)
     )
+
+
+def _seed_size(n: int) -> int:
+    """Smallest number of items whose pairs number at least ``4 * n``."""
+    m = 2
+    while m * (m - 1) // 2 < 4 * n:
+        m += 1
+    return m
+
+
+def top_pair_counts(
+    basket_items: DataFrame,
+    basket_col: str,
+    item_col: str,
+    n: int,
+    first: str = "item_1",
+    second: str = "item_2",
+    count_name: str = "co_occurrence_count",
+    rank_name: str = "rank",
+) -> DataFrame:
+    """The ``n`` pairs sharing the most baskets, exactly, without pairing every item.
+
+    A pair is never in more baskets than either of its items. The pairs among
+    the few most popular items are counted first; the ``n``-th largest of
+    those counts, ``L``, is a lower bound of the ``n``-th largest count
+    overall, so every pair of the answer (ties at the cut included) joins two
+    items that are each in at least ``L`` baskets. Only those items are paired.
+    When fewer than ``n`` seed pairs exist the bound is 0 and every item is
+    paired. Both bounds are scalar subqueries, so no value passes through the
+    Spark driver, and the seed list holds a fixed number of items.
+    """
+    items = basket_items.select(basket_col, item_col).filter(F.col(item_col).isNotNull()).distinct()
+    item_counts = items.groupBy(item_col).agg(F.count(F.lit(1)).alias("_n"))
+    seed = item_counts.orderBy(F.desc("_n"), F.asc(item_col)).limit(_seed_size(n)).select(item_col)
+    seed_pairs = pair_counts(
+        items.join(F.broadcast(seed), item_col, "left_semi"), basket_col, item_col, "_a", "_b", "_c"
+    )
+    kth = seed_pairs.orderBy(F.desc("_c")).limit(n).agg(
+        F.when(F.count(F.lit(1)) < n, F.lit(0)).otherwise(F.min("_c")).alias("_bound")
+    )
+    candidates = item_counts.filter(F.col("_n") >= kth.scalar()).select(item_col)
+    counts = pair_counts(
+        items.join(candidates, item_col, "left_semi"), basket_col, item_col, first, second, count_name
+    )
+    return top_pairs(counts, first, second, count_name, n, rank_name)

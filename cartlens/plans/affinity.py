@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.itemsets import frequent_itemsets as _frequent_itemsets
-from cartlens.operators.pairs import pair_counts, top_pairs
+from cartlens.operators.pairs import pair_counts, top_pair_counts, top_pairs
 from cartlens.plans.lines import over_lines
 
 
@@ -46,10 +46,20 @@ def product_pair_counts(lines: DataFrame) -> DataFrame:
 
 
 def product_affinity(lines: DataFrame, n: int = 50) -> DataFrame:
-    """The ``n`` product pairs bought together most often, with their rank."""
-    counts = product_pair_counts(lines)
-    return top_pairs(
-        counts, "product_id_1", "product_id_2", "co_occurrence_count", n, "affinity_rank"
+    """The ``n`` product pairs bought together most often, with their rank.
+
+    Only products popular enough to reach the top ``n`` are paired (see
+    :func:`cartlens.operators.pairs.top_pair_counts`); the result is exact.
+    """
+    return top_pair_counts(
+        lines.select("order_id", "product_id"),
+        "order_id",
+        "product_id",
+        n,
+        "product_id_1",
+        "product_id_2",
+        "co_occurrence_count",
+        "affinity_rank",
     )
 
 
