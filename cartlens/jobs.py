@@ -94,6 +94,16 @@ def velocity_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.velocity_cohorts(_lines(spark, data_dir))
 
 
+def reorder_rate_by_gap_and_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate per gap cohort and department."""
+    return customers.gap_department_reorders(_lines(spark, data_dir))
+
+
+def department_loyalty_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each customer's lines in their most-bought department."""
+    return customers.department_loyalty(_lines(spark, data_dir))
+
+
 def customer_order_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's ordering rhythm."""
     return customers.customer_order_gaps(read_table(spark, data_dir, "shop_orders"))
@@ -147,6 +157,11 @@ def one_time_buyer_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.one_time_buyer_share(_lines(spark, data_dir))
 
 
+def first_order_product_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product's buyers who bought it in their first order."""
+    return products.first_order_product_share(_lines(spark, data_dir))
+
+
 def reorder_by_cart_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reorder rate by cart position."""
     return products.reorder_by_cart_position(_lines(spark, data_dir))

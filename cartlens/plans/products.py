@@ -201,6 +201,32 @@ def heavy_hitter_products(line_rows: DataFrame, min_share: float = 0.01) -> Data
     )
 
 
+def first_order_product_share(lines: DataFrame) -> DataFrame:
+    """Per product id: buyers, buyers who bought it in their first order, and their share.
+
+    A buyer counts as a first-order buyer when any of their lines of the
+    product is in an order numbered 1. High shares mark products that new
+    customers start with; low shares, products found later. The name is the
+    smallest name stored under the id.
+    """
+    per_buyer = lines.groupBy("product_id", "user_id").agg(
+        F.bool_or(F.col("order_number") == 1).alias("_in_first"),
+        F.min("product_name").alias("_name"),
+    )
+    per_product = per_buyer.groupBy("product_id").agg(
+        F.min("_name").alias("product_name"),
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if("_in_first").alias("first_order_buyers"),
+    )
+    return per_product.select(
+        "product_id",
+        "product_name",
+        "buyers",
+        "first_order_buyers",
+        pct(F.col("first_order_buyers"), F.col("buyers")).alias("first_order_buyer_pct"),
+    )
+
+
 # Reference SQL (DuckDB), in the plain window form, used by tests.
 
 _METRICS_CTE = f"""
@@ -289,3 +315,20 @@ SELECT add_to_cart_order, line_count, reorders,
 FROM g
 """
 )
+
+FIRST_ORDER_PRODUCT_SHARE_SQL = over_lines(
+    f"""
+, b AS (
+  SELECT product_id, user_id, bool_or(order_number = 1) AS in_first, MIN(product_name) AS name
+  FROM lines GROUP BY product_id, user_id
+),
+p AS (
+  SELECT product_id, MIN(name) AS product_name, COUNT(*) AS buyers,
+         COUNT(*) FILTER (WHERE in_first) AS first_order_buyers
+  FROM b GROUP BY product_id
+)
+SELECT product_id, product_name, buyers, first_order_buyers,
+       {pct_sql("first_order_buyers", "buyers")} AS first_order_buyer_pct
+FROM p
+"""
+)
