@@ -73,35 +73,43 @@ def association_rules(
 
     For baskets N, baskets with A n(A) and with both n(A,B): support is
     n(A,B)/N, confidence n(A,B)/n(A) and lift n(A,B)*N/(n(A)*n(B)), each one
-    division of exact integers. Each co-occurring pair gives two rules. With
-    ``min_support``, items below it are dropped before pairing (a pair is never
-    more frequent than either item), then pairs below it.
+    division of exact integers. Each co-occurring pair gives two rules: both
+    item counts are attached to the pair once, then the pair is turned into
+    its two rules. With ``min_support``, items below it are dropped before
+    pairing (a pair is never more frequent than either item), then pairs
+    below it; the frequent items then number at most ``1 / min_support``, a
+    bound that makes their counts safe to broadcast.
     """
     items = basket_items.select(basket_col, item_col).filter(F.col(item_col).isNotNull()).distinct()
     baskets = basket_items.select(basket_col).distinct().agg(F.count(F.lit(1))).scalar()
     item_counts = items.groupBy(item_col).agg(F.count(F.lit(1)).alias("_n"))
     if min_support is not None:
-        item_counts = item_counts.filter(F.col("_n") / baskets >= F.lit(min_support))
+        item_counts = F.broadcast(item_counts.filter(F.col("_n") / baskets >= F.lit(min_support)))
         items = items.join(item_counts.select(item_col), item_col, "left_semi")
     pairs = pair_counts(items, basket_col, item_col, "_a", "_b", "pair_count")
     if min_support is not None:
         pairs = pairs.filter(F.col("pair_count") / baskets >= F.lit(min_support))
-    both = pairs.select(
-        F.col("_a").alias("antecedent"), F.col("_b").alias("consequent"), "pair_count"
-    ).unionByName(
-        pairs.select(F.col("_b").alias("antecedent"), F.col("_a").alias("consequent"), "pair_count")
-    )
-    ante = item_counts.select(F.col(item_col).alias("antecedent"), F.col("_n").alias("_na"))
-    cons = item_counts.select(F.col(item_col).alias("consequent"), F.col("_n").alias("_nc"))
-    rules = both.join(ante, "antecedent").join(cons, "consequent")
+    with_a = item_counts.select(F.col(item_col).alias("_a"), F.col("_n").alias("_na"))
+    with_b = item_counts.select(F.col(item_col).alias("_b"), F.col("_n").alias("_nb"))
+    counted = pairs.join(with_a, "_a").join(with_b, "_b")
+    def rule(x: str, y: str) -> F.Column:
+        return F.struct(
+            F.col(f"_{x}").alias("antecedent"),
+            F.col(f"_{y}").alias("consequent"),
+            F.col(f"_n{x}").alias("_nx"),
+            F.col(f"_n{y}").alias("_ny"),
+        )
+
+    both = F.array(rule("a", "b"), rule("b", "a"))
+    rules = counted.select("pair_count", F.inline(both))
     n_ab = F.col("pair_count")
     return rules.select(
         "antecedent",
         "consequent",
         n_ab.cast("long").alias("pair_count"),
         (n_ab / baskets).alias("support"),
-        (n_ab / F.col("_na")).alias("confidence"),
-        ((n_ab * baskets).cast("double") / (F.col("_na") * F.col("_nc")).cast("double")).alias("lift"),
+        (n_ab / F.col("_nx")).alias("confidence"),
+        ((n_ab * baskets).cast("double") / (F.col("_nx") * F.col("_ny")).cast("double")).alias("lift"),
     )
 
 
