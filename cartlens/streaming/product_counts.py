@@ -1,10 +1,12 @@
 """Running purchase and reorder counts per product over streamed order lines.
 
-The counts are sums, so each micro-batch is aggregated on its own (no
-streaming state) and written as that batch's partial counts, replacing a
-replayed batch. The counts table is the sum of all partials and is refreshed
-after every batch. Nothing is dropped: repeated rows count each time, null
-flags are skipped in the reorder sum (null when every flag was null).
+A streaming aggregation on ``product_id`` keeps each product's running line
+count and reorder sum in the state store (one entry per product, however many
+batches have run). After every micro-batch the complete current counts are
+written over the counts table. A replayed batch starts again from the state of
+the previous batch, so the table holds every line exactly once. Nothing is
+dropped: repeated rows count each time, null flags are skipped in the reorder
+sum (null when every flag was null).
 """
 
 from __future__ import annotations
@@ -15,26 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cartlens.streaming.sources import line_streams, read_or_empty, table_glob, write_batch_part
+from cartlens.streaming.sources import line_streams, read_or_empty, table_glob
 
-PARTIAL_SCHEMA = StructType(
+COUNTS_SCHEMA = StructType(
     [
         StructField("product_id", LongType()),
         StructField("line_count", LongType()),
         StructField("reorders", LongType()),
-        StructField("batch_id", LongType()),
     ]
 )
 
 
-def counts_from_partials(partials: DataFrame) -> DataFrame:
-    """Per product: total lines and reorders over all partial counts."""
-    return partials.groupBy("product_id").agg(
-        F.sum("line_count").cast("long").alias("line_count"),
-        F.sum("reorders").cast("long").alias("reorders"),
+def product_totals(lines: DataFrame) -> DataFrame:
+    """Per product: lines and the sum of reordered flags (batch or stream)."""
+    return lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("reordered").cast("long").alias("reorders"),
     )
 
 
+def read_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts table under ``output`` (empty before the first batch)."""
+    return read_or_empty(spark, os.path.join(output, "counts"), COUNTS_SCHEMA)
+
+
 def start_product_counts(
     spark: SparkSession,
     prior_path: str,
@@ -45,21 +51,17 @@ def start_product_counts(
 ):
     """Start the streaming query that maintains ``output/counts``."""
     lines = line_streams(spark, prior_path, train_path, max_files_per_trigger)
-    partial_dir = os.path.join(output, "partials")
     counts_dir = os.path.join(output, "counts")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("product_id").agg(
-            F.count(F.lit(1)).alias("line_count"), F.sum("reordered").cast("long").alias("reorders")
-        )
-        write_batch_part(partial, partial_dir, batch_id)
-        current = read_or_empty(spark, partial_dir, PARTIAL_SCHEMA)
-        counts_from_partials(current).write.mode("overwrite").parquet(counts_dir)
+        batch.write.mode("overwrite").parquet(counts_dir)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (
-        lines.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", os.path.join(output, "_checkpoints", "partials"))
+        product_totals(lines)
+        .writeStream.outputMode("complete")
+        .foreachBatch(apply_batch)
+        .option("checkpointLocation", os.path.join(output, "_checkpoints", "counts"))
         .trigger(**trigger)
         .start()
     )
@@ -74,4 +76,4 @@ def run_product_counts(spark: SparkSession, data_dir: str, output: str) -> DataF
         output,
     )
     query.awaitTermination()
-    return counts_from_partials(read_or_empty(spark, os.path.join(output, "partials"), PARTIAL_SCHEMA))
+    return read_counts(spark, output)

@@ -17,7 +17,7 @@ from cartlens.plans.lines import order_lines
 from cartlens.sources import schemas
 from cartlens.streaming.ingest import start_line_ingest
 from cartlens.streaming.penetration import INCREMENT_SCHEMA, penetration_from_increments, start_department_penetration
-from cartlens.streaming.product_counts import PARTIAL_SCHEMA, counts_from_partials, start_product_counts
+from cartlens.streaming.product_counts import read_counts, start_product_counts
 from cartlens.streaming.sources import read_or_empty
 from tests.fixture import fixture_tables, line_rows
 
@@ -98,7 +98,7 @@ def test_product_counts_stream_equals_batch(spark):
     write_parts(spark, p_dir, p_rest, 2)
     write_parts(spark, t_dir, t_rest, 1)
     run(start_product_counts(spark, p_dir, t_dir, out, max_files_per_trigger=1))
-    got = counts_from_partials(read_or_empty(spark, os.path.join(out, "partials"), PARTIAL_SCHEMA))
+    got = read_counts(spark, out)
     all_rows = spark.createDataFrame(prior + train, schemas.ORDER_LINES)
     want = all_rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("reordered").cast("long").alias("reorders")
