@@ -3,14 +3,18 @@
 The order-line view is written once as Parquet and read back, so the eight
 analyses share one computation of the joins and their plans start from a
 stored table (lineage is cut; a lost executor recomputes from the stored
-lines, not from the raw tables). Each result is written as its own folder,
-replacing any earlier one, so a rerun after a stop gives the same outputs.
+lines, not from the raw tables). The eight results are small, so their jobs
+are submitted together from a thread pool and share the executors instead of
+waiting on each other's last stages. Each result is written as its own
+folder, replacing any earlier one, so a rerun after a stop gives the same
+outputs.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +50,14 @@ def basket_report(tables: Tables, output: str) -> DataFrame:
     """
     spark: SparkSession = tables.orders.sparkSession
     lines = write_lines(tables, os.path.join(output, "_lines"))
-    for name, analysis in REPORT_ANALYSES.items():
-        analysis(lines).coalesce(1).write.mode("overwrite").parquet(os.path.join(output, name))
+
+    def run(name: str) -> None:
+        result = REPORT_ANALYSES[name](lines)
+        result.coalesce(1).write.mode("overwrite").parquet(os.path.join(output, name))
+
+    with ThreadPoolExecutor(max_workers=len(REPORT_ANALYSES)) as pool:
+        for done in [pool.submit(run, name) for name in REPORT_ANALYSES]:
+            done.result()
     parts = [
         spark.read.parquet(os.path.join(output, name))
         .agg(F.count(F.lit(1)).alias("row_count"))
