@@ -192,10 +192,11 @@ def heavy_hitter_products(line_rows: DataFrame, min_share: float = 0.01) -> Data
 
     Counting per product is a partial aggregation (one row per product per
     task before the shuffle), so the exact count costs no more than a sketch
-    and the estimate carries no error.
+    and the estimate carries no error. The total is summed from the per-product
+    counts, not from a second pass over the lines.
     """
     counts = line_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = line_rows.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= total * F.lit(min_share)).select(
         "product_id", F.col("_n").cast("double").alias("line_count_estimate")
     )
