@@ -40,7 +40,13 @@ def department_pair_counts(lines: DataFrame) -> DataFrame:
 
 
 def product_pair_counts(lines: DataFrame) -> DataFrame:
-    """Baskets shared by every pair of product ids that occurs."""
+    """Baskets shared by every pair of product ids that occurs.
+
+    Every product pair of every basket is generated, so the work grows with
+    the square of the distinct products per basket; for the most frequent
+    pairs use :func:`product_affinity`, which pairs only products that can
+    reach them.
+    """
     items = lines.select("order_id", "product_id").distinct()
     return pair_counts(items, "order_id", "product_id", "product_id_1", "product_id_2")
 
