@@ -17,6 +17,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -32,44 +33,53 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _STRETCH = re.compile(r"\s*\S+|\s+")
 #: Separators that Python counts as white space and the pattern does not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
-#: Stretches that a task remembers at a time; past it, the memory starts anew.
-_REMEMBERED = 1_000_000
+#: Stretches and words that a worker remembers at a time; past it, the memory starts anew.
+_REMEMBERED = 1_500_000
 
-_MERGE_WORDS = """
-WITH RECURSIVE merging(round, word, place, token, next_token, next_place) AS (
-    SELECT 0, word, place, token, lead(token) OVER along, lead(place) OVER along
-    FROM letters WINDOW along AS (PARTITION BY word ORDER BY place)
+#: Rounds of merging that one query makes at most, as it holds the rows of all its rounds.
+_ROUNDS = 64
+
+_MERGE_WORDS = f"""
+WITH RECURSIVE merging(round, word, place, token) AS (
+    SELECT 0, word, place, token FROM letters
   UNION ALL (
-    WITH best AS (
-        SELECT word, min(struct_pack(rank := merged, place := place, gone := next_place)) AS pair
-        FROM merging JOIN merges ON merges.pair = token::BIGINT * 4294967296 + next_token
-        GROUP BY word
+    WITH pairs AS (
+        SELECT word, place, token, lead(token) OVER along AS next_token, lead(place) OVER along AS next_place
+        FROM merging WHERE round < {_ROUNDS} WINDOW along AS (PARTITION BY word ORDER BY place)
     ),
-    changing AS MATERIALIZED (
-        SELECT merging.*, pair.rank AS merged, pair.place AS spot, pair.gone AS gone FROM merging JOIN best USING (word)
-    ),
-    gone AS (SELECT word, next_token AS after_token, next_place AS after_place FROM changing WHERE place = gone)
-    SELECT round + 1, word, place,
-        CASE WHEN place = spot THEN merged ELSE token END,
-        CASE WHEN place = spot THEN after_token WHEN next_place = spot THEN merged ELSE next_token END,
-        CASE WHEN place = spot THEN after_place ELSE next_place END
-    FROM changing JOIN gone USING (word) WHERE place <> gone
+    -- The least rank, then the leftmost place, and the place that the merge takes in.
+    best AS (
+        SELECT word, min((merged::BIGINT << 46) | (place::BIGINT << 23) | next_place) AS choice
+        FROM pairs JOIN merges ON merges.pair = ((token::BIGINT << 32) | next_token)
+        GROUP BY word
+    )
+    SELECT round + 1, word, place, CASE WHEN place = ((choice >> 23) & 8388607) THEN (choice >> 46)::INT ELSE token END
+    FROM merging JOIN best USING (word)
+    WHERE place <> (choice & 8388607)
   )
 ),
 last_round AS (SELECT word, max(round) AS round FROM merging GROUP BY word)
-SELECT word, token FROM merging JOIN last_round USING (word, round) ORDER BY word, place
+SELECT word, place, token, round = {_ROUNDS} AS unfinished
+FROM merging JOIN last_round USING (word, round)
 """
 
+#: One thread runs it, so the aggregate sees the rows in their order.
 _DECODE = """
-SELECT text, from_hex(string_agg(bytes, '' ORDER BY place)) AS bytes
-FROM tokens JOIN vocabulary USING (token) GROUP BY text ORDER BY text
+SELECT text, from_hex(string_agg(bytes, '')) AS bytes
+FROM (SELECT text, bytes FROM tokens JOIN vocabulary USING (token) ORDER BY place)
+GROUP BY text
 """
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary of a rank file: lines of a token in base64 and its rank."""
+def read_rank_file(path: str) -> bytes:
+    """The contents of a rank file, to be sent to the tasks."""
     with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        return file.read()
+
+
+def parse_ranks(data: bytes) -> dict[bytes, int]:
+    """The vocabulary of a rank file: lines of a token in base64 and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
 
 
 class SqlTokenizer:
@@ -85,7 +95,7 @@ class SqlTokenizer:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB", "temp_directory": ""})
         self._table("merges_in", pair=np.array([p for p, _ in pairs]), merged=np.array([m for _, m in pairs], dtype=np.int32))
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merges_in")
         self._table("vocabulary_in", token=np.array(list(ranks.values()), dtype=np.int32), bytes=[t.hex() for t in ranks])
@@ -107,25 +117,35 @@ class SqlTokenizer:
             place=(np.arange(sizes.sum()) - np.repeat(starts, sizes)).astype(np.int32),
             token=self.letters[np.frombuffer(b"".join(data), dtype=np.uint8)],
         )
-        found = self.db.execute(_MERGE_WORDS).fetchnumpy()
-        return np.split(found["token"], np.searchsorted(found["word"], np.arange(1, len(words))))
-
-    def _learn(self, stretches: list[str]) -> None:
-        words = [self.split.findall(stretch) for stretch in stretches]
-        distinct = list(dict.fromkeys(word for each in words for word in each))
-        ids = dict(zip(distinct, (x.astype("<u4").tobytes() for x in self.encode_words(distinct)), strict=True))
-        for stretch, each in zip(stretches, words, strict=True):
-            self.known[stretch] = b"".join([ids[word] for word in each])
+        done = []
+        while True:
+            found = self.db.execute(_MERGE_WORDS).fetchnumpy()
+            more = found.pop("unfinished")
+            done.append({name: column[~more] for name, column in found.items()})
+            if not more.any():
+                break
+            self._table("letters", **{name: column[more] for name, column in found.items()})
+        word, place, token = (np.concatenate([part[name] for part in done]) for name in ("word", "place", "token"))
+        order = np.lexsort((place, word))
+        return np.split(token[order], np.searchsorted(word[order], np.arange(1, len(words))))
+
+    def _learn(self, stretches: set[str]) -> None:
+        words = {stretch: self.split.findall(stretch) for stretch in stretches}
+        known = self.known
+        fresh = list({word for each in words.values() for word in each if word not in known})
+        for word, ids in zip(fresh, self.encode_words(fresh), strict=True):
+            known[word] = ids.astype("<u4").tobytes()
+        for stretch, each in words.items():
+            if len(each) > 1:
+                known[stretch] = b"".join([known[word] for word in each])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit numbers."""
         split = [[text] if _ODD_SPACE.search(text) else _STRETCH.findall(text) for text in texts]
         known = self.known
-        new = {stretch for each in split for stretch in each if stretch not in known}
-        if len(known) + len(new) > _REMEMBERED:
+        if len(known) > _REMEMBERED:
             known.clear()
-            new = {stretch for each in split for stretch in each}
-        self._learn(list(new))
+        self._learn({stretch for each in split for stretch in each if stretch not in known})
         return [b"".join([known[stretch] for stretch in each]) for each in split]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
@@ -157,41 +177,56 @@ def _groups(values: list, size: int) -> Iterator[slice]:
         yield slice(start, len(values))
 
 
+@cache
+def _tokenizer(rank_file_data: bytes) -> SqlTokenizer:
+    """One tokenizer for all tasks of a worker process, with the words it remembers."""
+    return SqlTokenizer(parse_ranks(rank_file_data))
+
+
+def _encoded(tokenizer: SqlTokenizer, texts: list[str]) -> Iterator[bytes]:
+    for part in _groups(texts, 1_000_000):
+        yield from tokenizer.encode(texts[part])
+
+
 def encode_text(text: Column | str, rank_file: str) -> Column:
     """The ids of every text, as little-endian unsigned 32-bit numbers in a binary column."""
-    ranks = read_ranks(rank_file)
+    data = read_rank_file(rank_file)
 
     @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = SqlTokenizer(ranks)
-        for batch in batches:
-            texts = batch.fillna("").tolist()
-            yield pd.Series([ids for part in _groups(texts, 2_000_000) for ids in tokenizer.encode(texts[part])], dtype=object)
+    def encode(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(_encoded(_tokenizer(data), texts.fillna("").tolist())), dtype=object)
 
     return encode(text)
 
 
 def decode_ids(ids: Column | str, rank_file: str) -> Column:
-    """The bytes of every row of ids; null for null."""
-    ranks = read_ranks(rank_file)
+    """The bytes of every row of ids; null ids count as none."""
+    data = read_rank_file(rank_file)
 
     @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = SqlTokenizer(ranks)
-        for batch in batches:
-            rows = [each or b"" for each in batch]
-            data = [text for part in _groups(rows, 4_000_000) for text in tokenizer.decode(rows[part])]
-            yield pd.Series([None if each is None else text for each, text in zip(batch, data, strict=True)], dtype=object)
+    def decode(ids: pd.Series) -> pd.Series:
+        rows = [each or b"" for each in ids]
+        return pd.Series([text for part in _groups(rows, 2_000_000) for text in _tokenizer(data).decode(rows[part])], dtype=object)
 
     return decode(ids)
 
 
-def ids_digest(ids: Column | str) -> Column:
-    """SHA-256 (hex) of the decimal ids joined by one space."""
+def round_trip_digests(text: Column | str, rank_file: str) -> Column:
+    """Encode every text and decode its ids again, keeping digests of both.
+
+    A struct of ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by one space) and
+    ``decoded_sha256`` (of the decoded bytes). One pass holds a few texts' ids at a time.
+    """
+    data = read_rank_file(rank_file)
 
-    @F.pandas_udf("string")
-    def digest(rows: pd.Series) -> pd.Series:
-        texts = (" ".join(map(str, np.frombuffer(row, "<u4").tolist())) for row in rows)
-        return pd.Series([hashlib.sha256(text.encode()).hexdigest() for text in texts], dtype=object)
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        tokenizer, values, rows = _tokenizer(data), texts.fillna("").tolist(), []
+        for part in _groups(values, 1_000_000):
+            ids = tokenizer.encode(values[part])
+            for each, decoded in zip(ids, tokenizer.decode(ids), strict=True):
+                numbers = " ".join(map(str, np.frombuffer(each, "<u4").tolist()))
+                rows.append((len(each) // 4, hashlib.sha256(numbers.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return digest(ids)
+    return digests(text)

@@ -101,14 +101,8 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's byte-level tokens, and what they decode to, as digests."""
-    ranks = _tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = _documents(spark, data_dir).select("doc_id", byte_bpe.encode_text("text", ranks).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        byte_bpe.ids_digest("ids").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids("ids", ranks), 256).alias("decoded_sha256"),
-    )
+    digests = byte_bpe.round_trip_digests("text", _tokenizer_file("byte_bpe_50k.tiktoken"))
+    return _documents(spark, data_dir).select("doc_id", digests.alias("found")).select("doc_id", "found.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
