@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from math import ceil
 
 import numpy as np
@@ -28,8 +29,8 @@ from tokenizers import Tokenizer
 
 #: Separators that Python counts as white space and tokenizers do not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
-#: Words whose ids a task remembers at a time; past it, the memory starts anew.
-_REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers at a time; past it, the memory starts anew.
+_REMEMBERED = 800_000
 
 
 class WordTokenizer:
@@ -49,32 +50,46 @@ class WordTokenizer:
         self.plain.pre_tokenizer = self.tokenizer.pre_tokenizer
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        # A capital sigma's lower case must not depend on its place in the word.
-        normal = [unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower() for word in words]
-        encoded = self.plain.encode(" ".join(normal), add_special_tokens=False)
-        starts = np.fromiter((len(word) + 1 for word in normal), dtype=np.int64, count=len(normal)).cumsum()
-        places = np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
-        bounds = [0, *(np.searchsorted(places, starts) * 4).tolist()]
-        data = np.array(encoded.ids, dtype="<u4").tobytes()
-        for word, start, end in zip(words, bounds, bounds[1:], strict=False):
-            self.known[word] = data[start:end]
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words that are in normal form already.
+
+        Full stops and commas after a letter are tokens of their own, so such words share
+        the ids of the word before the marks.
+        """
+        parts = {}
+        for word in words:
+            core = word.rstrip(".,")
+            parts[word] = (core, word[len(core) :]) if core and core[-1].isalpha() else (word, "")
+        known = self.known
+        known[""] = b""
+        fresh = list({part for pair in parts.values() for part in pair if part not in known})
+        for first in range(0, len(fresh), 2048):
+            batch = fresh[first : first + 2048]
+            encoded = self.plain.encode(" ".join(batch), add_special_tokens=False)
+            starts = np.fromiter((len(word) + 1 for word in batch), dtype=np.int64, count=len(batch)).cumsum()
+            places = np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
+            bounds = [0, *(np.searchsorted(places, starts) * 4).tolist()]
+            data = np.array(encoded.ids, dtype="<u4").tobytes()
+            for word, start, end in zip(batch, bounds, bounds[1:], strict=False):
+                known[word] = data[start:end]
+        for word, (core, marks) in parts.items():
+            if marks:
+                known[word] = known[core] + known[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, without special tokens."""
         out = []
+        known = self.known
         for start in range(0, len(texts), 256):
-            split = [text.split() for text in texts[start : start + 256]]
-            known = self.known
-            if new := {word for words in split for word in words if word not in known}:
-                # A cleared memory loses this batch's known words as well.
-                if len(known) + len(new) > _REMEMBERED:
-                    known.clear()
-                    new = {word for words in split for word in words}
-                fresh = list(new)
-                for first in range(0, len(fresh), 2048):
-                    self._learn(fresh[first : first + 2048])
-            for text, words in zip(texts[start : start + 256], split, strict=True):
+            batch = texts[start : start + 256]
+            # A capital sigma's lower case must not depend on its place in the word.
+            split = [unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split() for text in batch]
+            if len(known) > _REMEMBERED:
+                known.clear()
+            new = {word for words in split for word in words if word not in known}
+            if new:
+                self._learn(new)
+            for text, words in zip(batch, split, strict=True):
                 if _ODD_SPACE.search(text):
                     ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                     out.append(np.array(ids, dtype="<u4").tobytes())
@@ -83,6 +98,12 @@ class WordTokenizer:
         return out
 
 
+@cache
+def _word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, with the words it remembers."""
+    return WordTokenizer(definition)
+
+
 def cut_into_pieces(
     docs: DataFrame,
     tokenizer: str,
@@ -113,7 +134,7 @@ def cut_into_pieces(
     )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordTokenizer(definition)
+        encoder = _word_tokenizer(definition)
         for batch in batches:
             rows = []
             for doc, ids in zip(batch["id"], encoder.encode(batch["text"].tolist()), strict=True):
