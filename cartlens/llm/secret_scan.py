@@ -201,7 +201,7 @@ def labelled_stretches(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield rows, possible, np.array(labels)
 
 
-def learn_model(docs: DataFrame, text: str = "text", sample_rows: int = 20_000, length: int = 48) -> ChainModel | None:
+def learn_model(docs: DataFrame, text: str = "text", sample_rows: int = 4_000, length: int = 24) -> ChainModel | None:
     """Train on the stretches of about ``sample_rows`` texts, chosen by a hash of the text.
 
     Stretches are cut into parts of ``length`` tokens. Only texts with a possible secret
