@@ -27,6 +27,7 @@ from cartlens.sources.tables import (
     save_keyed_lines,
     save_table,
     save_tables,
+    with_stored_orders,
 )
 from cartlens.streaming import ingest, penetration, product_counts
 
@@ -341,13 +342,14 @@ def not_null_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_bound_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values beyond declared lengths or precision."""
-    return quality.type_bound_violations(read_tables(spark, data_dir))
+    return quality.type_bound_violations(with_stored_orders(read_tables(spark, data_dir), spark, data_dir))
 
 
 def integrity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All constraint checks, written as a report table."""
     out = workspace(spark, "integrity_report", data_dir)
-    return _write(quality.integrity_report(read_tables(spark, data_dir)), os.path.join(out, "report"))
+    tables = with_stored_orders(read_tables(spark, data_dir), spark, data_dir)
+    return _write(quality.integrity_report(tables), os.path.join(out, "report"))
 
 
 def duplicate_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,18 +39,6 @@ def department_pair_counts(lines: DataFrame) -> DataFrame:
     return pair_counts(items, "order_id", "department", "department_1", "department_2")
 
 
-def product_pair_counts(lines: DataFrame) -> DataFrame:
-    """Baskets shared by every pair of product ids that occurs.
-
-    Every product pair of every basket is generated, so the work grows with
-    the square of the distinct products per basket; for the most frequent
-    pairs use :func:`product_affinity`, which pairs only products that can
-    reach them.
-    """
-    items = lines.select("order_id", "product_id").distinct()
-    return pair_counts(items, "order_id", "product_id", "product_id_1", "product_id_2")
-
-
 def product_affinity(lines: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` product pairs bought together most often, with their rank.
 
@@ -78,19 +66,18 @@ def association_rules(
     """One-item-to-one-item rules with support, confidence and lift.
 
     For baskets N, baskets with A n(A) and with both n(A,B): support is
-    n(A,B)/N, confidence n(A,B)/n(A) and lift n(A,B)*N/(n(A)*n(B)), each one
-    division of exact integers. Each co-occurring pair gives two rules: both
+    n(A,B)/N, confidence n(A,B)/n(A) and lift n(A,B)*N/(n(A)*n(B)), the last in
+    floating point, as products of counts exceed 64 bits on large data. Each co-occurring pair gives two rules: both
     item counts are attached to the pair once, then the pair is turned into
     its two rules. With ``min_support``, items below it are dropped before
     pairing (a pair is never more frequent than either item), then pairs
-    below it; the frequent items then number at most ``1 / min_support``, a
-    bound that makes their counts safe to broadcast.
+    below it. At most the mean basket size divided by ``min_support`` items remain.
     """
     items = basket_items.select(basket_col, item_col).filter(F.col(item_col).isNotNull()).distinct()
     baskets = basket_items.select(basket_col).distinct().agg(F.count(F.lit(1))).scalar()
     item_counts = items.groupBy(item_col).agg(F.count(F.lit(1)).alias("_n"))
     if min_support is not None:
-        item_counts = F.broadcast(item_counts.filter(F.col("_n") / baskets >= F.lit(min_support)))
+        item_counts = item_counts.filter(F.col("_n") / baskets >= F.lit(min_support))
         items = items.join(item_counts.select(item_col), item_col, "left_semi")
     pairs = pair_counts(items, basket_col, item_col, "_a", "_b", "pair_count")
     if min_support is not None:
@@ -115,7 +102,7 @@ def association_rules(
         n_ab.cast("long").alias("pair_count"),
         (n_ab / baskets).alias("support"),
         (n_ab / F.col("_nx")).alias("confidence"),
-        ((n_ab * baskets).cast("double") / (F.col("_nx") * F.col("_ny")).cast("double")).alias("lift"),
+        (n_ab.cast("double") * baskets / (F.col("_nx").cast("double") * F.col("_ny"))).alias("lift"),
     )
 
 
@@ -140,26 +127,6 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
 
 ORDER_AISLES_SQL = over_lines("SELECT DISTINCT order_id, aisle FROM lines")
 
-_AISLE_PAIRS_CTE = """
-, oa AS (SELECT DISTINCT order_id, aisle FROM lines),
-p AS (
-  SELECT a.aisle AS aisle_1, b.aisle AS aisle_2, COUNT(*) AS co_occurrence_count
-  FROM oa a JOIN oa b ON a.order_id = b.order_id AND a.aisle < b.aisle
-  GROUP BY a.aisle, b.aisle
-)
-"""
-
-AISLE_PAIR_COUNTS_SQL = over_lines(_AISLE_PAIRS_CTE + "SELECT * FROM p")
-
-AISLE_AFFINITY_SQL = over_lines(
-    _AISLE_PAIRS_CTE
-    + """
-SELECT aisle_1, aisle_2, co_occurrence_count,
-       RANK() OVER (ORDER BY co_occurrence_count DESC) AS affinity_rank
-FROM p ORDER BY co_occurrence_count DESC, aisle_1, aisle_2 LIMIT 15
-"""
-)
-
 DEPARTMENT_PAIR_COUNTS_SQL = over_lines(
     """
 , od AS (SELECT DISTINCT order_id, department FROM lines)

@@ -176,14 +176,15 @@ def approx_popular_products(
     return metrics.filter((volume > v) | ((volume == v) & at_v_kept))
 
 
-def approx_distinct_buyers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per product id, from a HyperLogLog++ sketch per product.
+def approx_distinct_buyers(lines: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct customers per product id, from a HyperLogLog sketch per product.
 
-    The sketch keeps the aggregation to one partial result per product per
-    task, so no (product, customer) pairs are shuffled.
+    No (product, customer) pairs are shuffled, only a sketch per product and task, which
+    stays small where buyers are few. A full one has ``2 ** log_size`` cells, for a
+    relative error of about one percent.
     """
     return lines.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).cast("double").alias("buyers_estimate")
     )
 
 
@@ -254,15 +255,6 @@ POPULAR_PRODUCT_FILTER_SQL = over_lines(
     + "SELECT product_name, department, total_purchases, pr AS percent_rank FROM r WHERE pr >= 0.8"
 )
 
-LOW_REORDER_PRODUCTS_SQL = over_lines(
-    _METRICS_CTE
-    + """SELECT product_name, department, total_purchases, total_reorders, reorder_rate_pct
-FROM r WHERE pr >= 0.8
-ORDER BY reorder_rate_pct ASC NULLS FIRST, total_purchases DESC,
-         product_name ASC NULLS FIRST, department ASC
-LIMIT 20"""
-)
-
 PRODUCT_ANCHOR_METRICS_SQL = over_lines(
     _METRICS_CTE
     + """SELECT product_name, department, total_purchases AS total_add_to_cart,
@@ -270,16 +262,6 @@ PRODUCT_ANCHOR_METRICS_SQL = over_lines(
        reorder_rate_pct AS overall_reorder_rate FROM r"""
 )
 
-ANCHOR_PRODUCTS_SQL = over_lines(
-    _METRICS_CTE
-    + """SELECT product_name, department, total_purchases AS total_add_to_cart,
-       first_in_cart AS first_in_cart_count, pct_first_in_cart,
-       reorder_rate_pct AS overall_reorder_rate
-FROM r WHERE pr >= 0.9
-ORDER BY pct_first_in_cart DESC, product_name ASC NULLS FIRST, department ASC
-LIMIT 20"""
-)
-
 PRODUCT_SCORECARD_SQL = over_lines(
     _METRICS_CTE
     + """SELECT product_name, department, total_purchases, total_reorders, reorder_rate_pct,

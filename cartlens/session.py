@@ -77,17 +77,22 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+def _whole_path(path: str) -> str:
+    """An absolute local path, or the path as it is when it names a file system."""
+    return path if "://" in path else os.path.abspath(path)
+
+
 def workspace(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable folder for one job's outputs over one input folder.
 
     The same job over the same input always writes to the same place, so a
     rerun replaces its earlier outputs; different inputs never collide.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(_whole_path(data_dir).encode()).hexdigest()[:10]
     return os.path.join(shared_root(spark), "cartlens", f"{job}-{tag}")
 
 
 def database_name(job: str, data_dir: str) -> str:
     """Catalogue database name for one job over one input folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(_whole_path(data_dir).encode()).hexdigest()[:10]
     return f"cartlens_{job}_{tag}"

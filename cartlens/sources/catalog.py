@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 CATALOG_HEADER = "product_id,product_name,aisle_id,department_id"
 
 # One CSV field: a quoted field (doubled quotes inside) or an unquoted field
-# that does not start with a quote and holds no comma (possibly empty).
-_FIELD = r'"(?:[^"]|"")*"|(?:[^,"][^,]*)?'
-_ANY_FIELDS = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*\z"
+# that does not start with a quote and holds no comma (possibly empty). Repeats are
+# possessive, so a line of any length is matched without recursion.
+_FIELD = r'"(?:[^"]++|"")*+"|(?:[^,"][^,]*+)?+'
+_ANY_FIELDS = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _FOUR_FIELDS = rf"^({_FIELD}),({_FIELD}),({_FIELD}),({_FIELD})\z"
-_QUOTED = r'"(?:[^"]|"")*"'
+_QUOTED = r'"(?:[^"]++|"")*+"'
 _INTEGER = r"^-?[0-9]+\z"
 
 CATALOG_COLUMNS = ("line_number", "product_id", "product_name", "aisle_id", "department_id")

@@ -9,7 +9,7 @@ that later joins and groupings on the order key need no shuffle.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +64,15 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(path, name))
 
 
+def with_stored_orders(tables: Tables, spark: SparkSession, path: str) -> Tables:
+    """``tables`` with the order headers in their stored types.
+
+    Reading them with the declared types would fail on, or round, the very values that a
+    check of declared bounds has to count.
+    """
+    return replace(tables, orders=spark.read.parquet(table_path(path, "shop_orders")))
+
+
 def read_tables(spark: SparkSession, path: str) -> Tables:
     """Read the six order tables from a folder holding one Parquet file per table."""
     t = {name: read_table(spark, path, name) for name in TABLE_SCHEMAS}
@@ -82,7 +91,9 @@ def read_csv_tables(spark: SparkSession, path: str, mode: str = "FAILFAST") -> T
 
     Fields are parsed with the declared types; a doubled quote inside a
     quoted field stands for one quote (Spark's default backslash escape would
-    cut such a name short); an empty field is null. ``FAILFAST`` stops on the
+    cut such a name short); an empty field is null. Names may hold line breaks, so
+    the three small catalogue tables are read whole, file by file; the order tables
+    stay splittable. ``FAILFAST`` stops on the
     first malformed record instead of nulling it silently.
     """
     frames = {
@@ -91,6 +102,7 @@ def read_csv_tables(spark: SparkSession, path: str, mode: str = "FAILFAST") -> T
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", mode)
+        .option("multiLine", name in ("departments", "aisles", "products"))
         .csv(os.path.join(path, f"{name}.csv"))
         for name, schema in TABLE_SCHEMAS.items()
     }
@@ -181,19 +193,17 @@ def stored_row_counts(spark: SparkSession, database: str, names: list[str]) -> D
 
 
 def save_keyed_lines(
-    tables: Tables, database: str, location: str, buckets: int | None = None
+    tables: Tables, database: str, location: str, buckets: int = 64
 ) -> DataFrame:
     """Store both line tables bucketed and sorted by ``order_id`` and read them back.
 
     Joins and aggregations on ``order_id`` between bucketed tables with equal
     bucket counts need no shuffle. The bucket count should make a bucket a few
-    hundred megabytes at the target scale; by default it is the session's
-    shuffle partition count, which is sized for the data already. Returns the
+    hundred megabytes at the size of the data at hand, and must stay the same for all
+    tables that are joined; it does not follow session settings. Returns the
     rows read back from both stored tables with a ``source_table`` column.
     """
     spark = tables.orders.sparkSession
-    if buckets is None:
-        buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     _create_database(spark, database, location)
     names = {"order_products_prior": tables.prior, "order_products_train": tables.train}
     for name, df in names.items():
