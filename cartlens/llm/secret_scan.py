@@ -146,7 +146,7 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
 
 
 def fit_chain(
-    rows: np.ndarray, possible: np.ndarray, labels: np.ndarray, rounds: int = 300, penalty: float = 1e-3
+    rows: np.ndarray, possible: np.ndarray, labels: np.ndarray, rounds: int = 150, penalty: float = 1e-3
 ) -> ChainModel:
     """Maximum-likelihood weights from stretches of equal length.
 
@@ -159,11 +159,12 @@ def fit_chain(
     forbidden = np.where(np.arange(3)[:, None] == OUTSIDE, np.array([0, 0, -1e9]), 0.0)
     blocked = np.where(possible[:, :, None] | (np.arange(3) == OUTSIDE), 0.0, -1e9)
     seen = np.eye(3)[labels]
-    seen_emission = np.einsum("stf,stl->fl", rows, seen) / count
+    flat = rows.reshape(-1, width)
+    seen_emission = flat.T @ seen.reshape(-1, 3) / count
     seen_transition = np.einsum("sta,stb->ab", seen[:, :-1], seen[:, 1:]) / count
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in (emission, transition)]
     for step in range(1, rounds + 1):
-        scores = rows @ emission + blocked
+        scores = (flat @ emission).reshape(count, length, 3) + blocked
         scores[:, 0, INSIDE] = -1e9
         moves = transition + forbidden
         ahead, behind = np.zeros_like(scores), np.zeros_like(scores)
@@ -174,11 +175,10 @@ def fit_chain(
             behind[:, t] = _log_sum(moves + (scores[:, t + 1] + behind[:, t + 1])[:, None], 2)
         total = _log_sum(ahead[:, -1], 1)
         single = np.exp(ahead + behind - total[:, None, None])
-        pair = np.exp(
-            ahead[:, :-1, :, None] + moves + (scores + behind)[:, 1:, None] - total[:, None, None, None]
-        ).sum(axis=(0, 1))
+        after = (scores + behind)[:, 1:] - total[:, None, None]
+        pair = np.array([[np.exp(ahead[:, :-1, a] + moves[a, b] + after[:, :, b]).sum() for b in range(3)] for a in range(3)])
         gradients = (
-            seen_emission - np.einsum("stf,stl->fl", rows, single) / count - penalty * emission,
+            seen_emission - flat.T @ single.reshape(-1, 3) / count - penalty * emission,
             seen_transition - pair / count - penalty * transition,
         )
         for weights, gradient, (mean, square) in zip((emission, transition), gradients, moments, strict=True):
@@ -201,7 +201,7 @@ def labelled_stretches(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield rows, possible, np.array(labels)
 
 
-def learn_model(docs: DataFrame, text: str = "text", sample_rows: int = 4_000, length: int = 24) -> ChainModel | None:
+def learn_model(docs: DataFrame, text: str = "text", sample_rows: int = 1_000, length: int = 24) -> ChainModel | None:
     """Train on the stretches of about ``sample_rows`` texts, chosen by a hash of the text.
 
     Stretches are cut into parts of ``length`` tokens. Only texts with a possible secret
