@@ -19,13 +19,14 @@ import unicodedata
 from collections.abc import Iterator
 from functools import cache
 from math import ceil
+from string import punctuation
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Separators that Python counts as white space and tokenizers do not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
@@ -37,44 +38,49 @@ class WordTokenizer:
     """Encodes texts with a tokenizer that lower-cases and never joins text across white space.
 
     Its normaliser must be Unicode composition (NFC), white space to a space, and lower
-    case. Each distinct word is encoded once and remembered. Ids are little-endian unsigned
-    32-bit numbers in bytes.
+    case; it must take a run of letters as one word, apart from punctuation, and mark the
+    last token of each word. Each distinct word is encoded once and remembered. Ids are
+    little-endian unsigned 32-bit numbers in bytes.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        # The library's normaliser tracks every character's origin; distinct words are cheaper to
-        # normalise here, all at once.
-        self.plain = Tokenizer(self.tokenizer.model)
+        # Words are in normal form when they get here. Letters alone need no pattern to be split.
+        self.plain, self.letters = Tokenizer(self.tokenizer.model), Tokenizer(self.tokenizer.model)
         self.plain.pre_tokenizer = self.tokenizer.pre_tokenizer
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words that are in normal form already.
 
-        Full stops and commas after a letter are tokens of their own, so such words share
-        the ids of the word before the marks.
+        Punctuation after a letter has tokens of its own, so such a word has the ids of the
+        word before the marks and then those of the marks.
         """
-        parts = {}
-        for word in words:
-            core = word.rstrip(".,")
-            parts[word] = (core, word[len(core) :]) if core and core[-1].isalpha() else (word, "")
         known = self.known
-        known[""] = b""
-        fresh = list({part for pair in parts.values() for part in pair if part not in known})
-        for first in range(0, len(fresh), 2048):
-            batch = fresh[first : first + 2048]
-            encoded = self.plain.encode(" ".join(batch), add_special_tokens=False)
-            starts = np.fromiter((len(word) + 1 for word in batch), dtype=np.int64, count=len(batch)).cumsum()
-            places = np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
-            bounds = [0, *(np.searchsorted(places, starts) * 4).tolist()]
-            data = np.array(encoded.ids, dtype="<u4").tobytes()
-            for word, start, end in zip(batch, bounds, bounds[1:], strict=False):
-                known[word] = data[start:end]
-        for word, (core, marks) in parts.items():
-            if marks:
-                known[word] = known[core] + known[marks]
+        marked = [(word, core) for word in words if (core := word.rstrip(punctuation)) is not word and core[-1:].isalpha()]
+        fresh = words.difference([word for word, _ in marked])
+        fresh.update([core for _, core in marked], [word[len(core) :] for word, core in marked])
+        fresh = fresh.difference(known)
+        letters = list(filter(str.isalpha, fresh))
+        for first in range(0, len(letters), 2048):
+            batch = letters[first : first + 2048]
+            [encoded] = self.letters.encode_batch_fast([" ".join(batch)], add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype="<u4")
+            bounds = [0, *((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()]
+            data = ids.tobytes()
+            known.update(zip(batch, map(data.__getitem__, map(slice, bounds, bounds[1:])), strict=True))
+        for word in fresh.difference(letters):
+            known[word] = np.array(self.plain.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        for word, core in marked:
+            known[word] = known[core] + known[word[len(core) :]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, without special tokens."""
@@ -86,15 +92,13 @@ class WordTokenizer:
             split = [unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split() for text in batch]
             if len(known) > _REMEMBERED:
                 known.clear()
-            new = {word for words in split for word in words if word not in known}
-            if new:
-                self._learn(new)
+            self._learn(set().union(*split).difference(known))
             for text, words in zip(batch, split, strict=True):
                 if _ODD_SPACE.search(text):
                     ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                     out.append(np.array(ids, dtype="<u4").tobytes())
                 else:
-                    out.append(b"".join([known[word] for word in words]))
+                    out.append(b"".join(map(known.__getitem__, words)))
         return out
 
 
