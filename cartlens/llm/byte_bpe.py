@@ -18,6 +18,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -104,8 +105,8 @@ class SqlTokenizer:
     def _table(self, name: str, **columns) -> None:
         self.db.register(name, pa.table(columns))
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of every word."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of every word, as little-endian unsigned 32-bit numbers."""
         if not words:
             return []
         data = [word.encode("utf-8", "surrogatepass") for word in words]
@@ -126,15 +127,15 @@ class SqlTokenizer:
                 break
             self._table("letters", **{name: column[more] for name, column in found.items()})
         word, place, token = (np.concatenate([part[name] for part in done]) for name in ("word", "place", "token"))
-        order = np.lexsort((place, word))
-        return np.split(token[order], np.searchsorted(word[order], np.arange(1, len(words))))
+        ids = token[np.argsort(word.astype(np.int64) << 32 | place)].astype("<u4").tobytes()
+        bounds = [0, *(np.cumsum(np.bincount(word, minlength=len(words))) * 4).tolist()]
+        return [ids[start:end] for start, end in pairwise(bounds)]
 
     def _learn(self, stretches: set[str]) -> None:
         words = {stretch: self.split.findall(stretch) for stretch in stretches}
         known = self.known
         fresh = list({word for each in words.values() for word in each if word not in known})
-        for word, ids in zip(fresh, self.encode_words(fresh), strict=True):
-            known[word] = ids.astype("<u4").tobytes()
+        known.update(zip(fresh, self.encode_words(fresh), strict=True))
         for stretch, each in words.items():
             if len(each) > 1:
                 known[stretch] = b"".join([known[word] for word in each])
@@ -145,8 +146,8 @@ class SqlTokenizer:
         known = self.known
         if len(known) > _REMEMBERED:
             known.clear()
-        self._learn({stretch for each in split for stretch in each if stretch not in known})
-        return [b"".join([known[stretch] for stretch in each]) for each in split]
+        self._learn(set().union(*split).difference(known))
+        return [b"".join(map(known.__getitem__, each)) for each in split]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that every row of ids stands for."""
