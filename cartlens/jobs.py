@@ -13,8 +13,10 @@ return what they stored, read back.
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.plans import affinity, baskets, customers, prediction, products, quality
 from cartlens.plans.lines import order_lines, orphan_lines
@@ -22,8 +24,11 @@ from cartlens.plans.report import basket_report
 from cartlens.session import database_name, shared_root, workspace
 from cartlens.sources import catalog
 from cartlens.sources.tables import (
+    append_rows,
+    create_database,
     read_table,
     read_tables,
+    replace_rows,
     save_keyed_lines,
     save_table,
     save_tables,
@@ -346,10 +351,19 @@ def type_bound_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integrity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All constraint checks, written as a report table."""
-    out = workspace(spark, "integrity_report", data_dir)
+    """All constraint checks of this run, added to the table ``integrity_reports`` beside the loaded tables.
+
+    The table keeps earlier runs, told apart by ``run_at``.
+    """
     tables = with_stored_orders(read_tables(spark, data_dir), spark, data_dir)
-    return _write(quality.integrity_report(tables), os.path.join(out, "report"))
+    run_at = F.lit(datetime.now(UTC))
+    reports = append_rows(
+        quality.integrity_report(tables).withColumn("run_at", run_at),
+        database_name("orders", data_dir),
+        "integrity_reports",
+        workspace(spark, "load_tables", data_dir),
+    )
+    return reports.filter(F.col("run_at") == run_at).drop("run_at")
 
 
 def duplicate_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,15 +423,19 @@ def catalog_csv_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the parsed refresh into the product table and store the merged table."""
+    """Merge the parsed refresh into the loaded product table, which is loaded first where it is missing.
+
+    A later refresh finds what earlier ones changed.
+    """
     out = workspace(spark, "catalog_upsert", data_dir)
     valid, quarantine = catalog.parse_catalog(read_table(spark, data_dir, "catalog_csv"))
     _write(quarantine, os.path.join(out, "quarantine"))
-    merged = catalog.upsert_catalog(read_table(spark, data_dir, "products"), valid)
-    database = database_name("catalog", data_dir)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{out}'")
-    save_table(merged, database, "products", out)
-    return spark.table(f"`{database}`.`products`")
+    database, location = database_name("orders", data_dir), workspace(spark, "load_tables", data_dir)
+    if not spark.catalog.tableExists(f"`{database}`.`products`"):
+        create_database(spark, database, location)
+        save_table(read_table(spark, data_dir, "products"), database, "products", location)
+    merged = catalog.upsert_catalog(spark.table(f"`{database}`.`products`"), valid)
+    return replace_rows(merged, database, "products", location)
 
 
 def basket_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ departments that is harmless; over every product group or every customer it
 puts the whole table through one core. The helpers here window only over a
 histogram of the measure (its distinct values, at most ``sqrt(2T)`` of them for
 counts summing to ``T``) or over bounded buckets, and join the result back.
+
+The rows are usually an aggregate, much smaller than what it was made from. It is
+checkpointed before it is ranked, so that its source is read once.
 """
 
 from __future__ import annotations
@@ -12,6 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.session import shared_root
+
+
+def _stored_once(df: DataFrame) -> DataFrame:
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
 
 def percent_ranks(df: DataFrame, measure: str, name: str = "percent_rank") -> DataFrame:
     """Percent rank of every distinct value of ``measure`` in ``df``.
@@ -32,6 +42,7 @@ def percent_ranks(df: DataFrame, measure: str, name: str = "percent_rank") -> Da
 
 def with_percent_rank(df: DataFrame, measure: str, name: str = "percent_rank") -> DataFrame:
     """``df`` with the percent rank of its ``measure`` attached to every row."""
+    df = _stored_once(df)
     return df.join(percent_ranks(df, measure, name), measure)
 
 
@@ -53,6 +64,7 @@ def filter_percent_rank(df: DataFrame, measure: str, min_rank: float) -> DataFra
     share a rank, so the kept share can differ from ``1 - min_rank`` and can be
     empty (volumes 1, 2, 3, 3, 3 never reach a rank above 0.5).
     """
+    df = _stored_once(df)
     return df.filter(F.col(measure) >= percent_rank_floor(df, measure, min_rank))
 
 

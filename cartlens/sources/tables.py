@@ -9,6 +9,7 @@ that later joins and groupings on the order key need no shuffle.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,7 +139,8 @@ def tables_from_frames(frames: dict[str, DataFrame]) -> Tables:
     )
 
 
-def _create_database(spark: SparkSession, database: str, location: str) -> None:
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create ``database`` unless it exists."""
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'"
     )
@@ -164,6 +166,30 @@ def save_table(df: DataFrame, database: str, name: str, location: str, **bucketi
     writer.saveAsTable(f"`{database}`.`{name}`")
 
 
+def replace_rows(df: DataFrame, database: str, name: str, location: str) -> DataFrame:
+    """Give the existing table ``database.name`` the rows of ``df``, which may come from that table.
+
+    They are written to a new folder, and the table then points there: it holds the old rows
+    until all new ones are stored. The old folder stays for jobs that still read it.
+    """
+    spark, table = df.sparkSession, f"`{database}`.`{name}`"
+    path = os.path.join(location, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def append_rows(df: DataFrame, database: str, name: str, location: str) -> DataFrame:
+    """Add ``df`` to the table ``database.name`` at ``location/name``, made where it is missing."""
+    spark, table, path = df.sparkSession, f"`{database}`.`{name}`", os.path.join(location, name)
+    df.write.mode("append").parquet(path)
+    create_database(spark, database, location)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def save_tables(tables: Tables, database: str, location: str) -> DataFrame:
     """Store the six tables unchanged in ``database`` (created if absent) and report row counts.
 
@@ -171,7 +197,7 @@ def save_tables(tables: Tables, database: str, location: str) -> DataFrame:
     the stored copies.
     """
     spark = tables.orders.sparkSession
-    _create_database(spark, database, location)
+    create_database(spark, database, location)
     frames = tables.by_name()
     for name, df in frames.items():
         save_table(df, database, name, location)
@@ -204,7 +230,7 @@ def save_keyed_lines(
     rows read back from both stored tables with a ``source_table`` column.
     """
     spark = tables.orders.sparkSession
-    _create_database(spark, database, location)
+    create_database(spark, database, location)
     names = {"order_products_prior": tables.prior, "order_products_train": tables.train}
     for name, df in names.items():
         save_table(df, database, name, location, buckets=buckets, key="order_id")

@@ -1,12 +1,13 @@
 """Streaming ingestion of order lines with validation and quarantine.
 
 Rows of both line tables are checked against the current order headers and
-products (read as tables, as they are). Valid rows are appended to a target
-table; rows naming an unknown order or product go to a quarantine table with
-the reason. Both sinks are Spark's file sink, which records every committed
-batch in a log beside the data and ignores uncommitted files when read, so
-after a stop and restart the target holds each valid input row exactly as
-often as it occurs in the input.
+products (read as tables, as they are). Valid rows go to the target table; rows
+naming an unknown order or product go to the quarantine table with the reason.
+
+One query checks each batch once and writes both tables in one job, as two
+partitions of the folder of that batch. A batch that is repeated after a stop
+replaces its folder. So every input row is in exactly one of the two tables, exactly
+as often as it occurs in the input, even if orders arrived between stop and restart.
 """
 
 from __future__ import annotations
@@ -17,9 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.sources.tables import read_table
-from cartlens.streaming.sources import line_streams, table_glob
+from cartlens.streaming.sources import line_streams, read_or_empty, table_glob, write_batch_part
 
 TARGET_COLUMNS = ("source_table", "order_id", "product_id", "add_to_cart_order", "reordered")
+TARGET, QUARANTINE = "target", "quarantine"
+_STORED = (
+    "source_table string, order_id long, product_id long, add_to_cart_order int, reordered int, "
+    "reason string, batch_id long, outcome string"
+)
 
 
 def validate_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -47,29 +53,40 @@ def start_line_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the two sink queries (target and quarantine); returns both handles."""
-    checked = validate_lines(
-        line_streams(spark, prior_path, train_path, max_files_per_trigger), orders, products
-    )
+    """Start the query that checks arriving lines and writes them below ``output/lines``."""
+    lines = line_streams(spark, prior_path, train_path, max_files_per_trigger)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        outcome = F.when(F.col("reason").isNull(), TARGET).otherwise(QUARANTINE)
+        checked = validate_lines(batch, orders, products).withColumn("outcome", outcome)
+        write_batch_part(checked, os.path.join(output, "lines"), batch_id, "outcome")
+
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    valid = checked.filter(F.col("reason").isNull()).select(*TARGET_COLUMNS)
-    invalid = checked.filter(F.col("reason").isNotNull())
-    queries = []
-    for name, df in (("target", valid), ("quarantine", invalid)):
-        queries.append(
-            df.writeStream.format("parquet")
-            .option("path", os.path.join(output, name))
-            .option("checkpointLocation", os.path.join(output, "_checkpoints", name))
-            .outputMode("append")
-            .trigger(**trigger)
-            .start()
-        )
-    return queries
+    return (
+        lines.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", os.path.join(output, "_checkpoints", "lines"))
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def _ingested(spark: SparkSession, output: str, outcome: str) -> DataFrame:
+    return read_or_empty(spark, os.path.join(output, "lines"), _STORED).filter(F.col("outcome") == outcome)
+
+
+def target_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The valid lines ingested so far."""
+    return _ingested(spark, output, TARGET).select(*TARGET_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines with an unknown order or product, and the ``reason``."""
+    return _ingested(spark, output, QUARANTINE).select(*TARGET_COLUMNS, "reason")
 
 
 def run_line_ingest(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Ingest everything available under ``data_dir`` and return the target table's rows."""
-    queries = start_line_ingest(
+    query = start_line_ingest(
         spark,
         table_glob(data_dir, "order_products_prior"),
         table_glob(data_dir, "order_products_train"),
@@ -77,6 +94,5 @@ def run_line_ingest(spark: SparkSession, data_dir: str, output: str) -> DataFram
         read_table(spark, data_dir, "products"),
         output,
     )
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.parquet(os.path.join(output, "target"))
+    query.awaitTermination()
+    return target_lines(spark, output)

@@ -4,10 +4,11 @@ Each line is joined to its order header and product (as in the order-line
 view) and turned into keys: one marker for "this order exists" and one per
 named department it belongs to. Spark's streaming deduplication on
 (order, key) emits each key the first time it is seen, across batches, with
-its state kept in the checkpoint. Per batch the new keys are counted and
-written as that batch's increment (replacing a replayed batch), and the
-result table is recomputed from the increments, a handful of rows per batch.
-The totals therefore equal the batch computation over all lines seen so far.
+its state kept in the checkpoint. Each batch adds its new keys to the totals that
+the batch before it left, and writes the result as a version of its own (a replayed
+batch replaces its version). So a batch reads five earlier rows however long the stream
+has run, readers always find a whole result, and the newest version equals the batch
+computation over all lines seen so far.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartlens.functions.labels import DEFAULT_FIVE_DEPARTMENTS
 from cartlens.functions.ratios import pct
@@ -25,13 +25,8 @@ from cartlens.sources.tables import Tables, read_tables
 from cartlens.streaming.sources import line_streams, read_or_empty, table_glob, write_batch_part
 
 ORDER_KEY = "*order*"
-INCREMENT_SCHEMA = StructType(
-    [
-        StructField("key", StringType()),
-        StructField("new_orders", LongType()),
-        StructField("batch_id", LongType()),
-    ]
-)
+#: ``orders`` is the number of all orders so far.
+_RESULT = "department string, orders_with_dept long, basket_penetration_pct double, orders long"
 
 
 def penetration_keys(
@@ -45,22 +40,38 @@ def penetration_keys(
     return joined.select("order_id", F.explode(keys).alias("key"))
 
 
-def penetration_from_increments(
-    spark: SparkSession, increments: DataFrame, departments=DEFAULT_FIVE_DEPARTMENTS
-) -> DataFrame:
-    """The five-row penetration result from accumulated key increments."""
-    totals = increments.groupBy("key").agg(F.sum("new_orders").alias("n"))
-    orders = totals.filter(F.col("key") == ORDER_KEY).agg(F.sum("n")).scalar()
-    labels = spark.createDataFrame(
-        [(label, i) for i, (_n, label, _c) in enumerate(departments)], "department string, _pos int"
+def add_keys(before: DataFrame, keys: DataFrame, departments=DEFAULT_FIVE_DEPARTMENTS) -> DataFrame:
+    """The result ``before`` brought up to date with keys seen for the first time."""
+    counts = (
+        keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+        .unionByName(before.select(F.col("department").alias("key"), F.col("orders_with_dept").alias("n")))
+        .unionByName(before.agg(F.max("orders").alias("n")).select(F.lit(ORDER_KEY).alias("key"), "n"))
+    )
+    orders = F.sum(F.when(F.col("key") == ORDER_KEY, F.col("n")))
+    totals = counts.groupBy().agg(
+        orders.alias("orders"),
+        *(F.sum(F.when(F.col("key") == label, F.col("n"))).alias(column) for _name, label, column in departments),
     )
-    counted = labels.join(totals, labels["department"] == totals["key"], "left")
-    with_orders = F.when(orders > 0, F.coalesce(F.col("n"), F.lit(0)))
-    return counted.select(
+    listed = [F.struct(F.lit(label).alias("department"), F.col(column).alias("with_dept")) for _name, label, column in departments]
+    with_dept = F.when(F.col("orders") > 0, F.coalesce("with_dept", F.lit(0)))
+    return totals.select("orders", F.inline(F.array(*listed))).select(
         "department",
-        with_orders.cast("long").alias("orders_with_dept"),
-        pct(with_orders, orders).alias("basket_penetration_pct"),
-    ).orderBy(F.desc("basket_penetration_pct"), "department")
+        with_dept.cast("long").alias("orders_with_dept"),
+        pct(with_dept, F.col("orders")).alias("basket_penetration_pct"),
+        "orders",
+    )
+
+
+def current_penetration(spark: SparkSession, output: str, departments=DEFAULT_FIVE_DEPARTMENTS) -> DataFrame:
+    """The newest result: one row for each department, nulls before the first order."""
+    versions = read_or_empty(spark, os.path.join(output, "result"), f"{_RESULT}, batch_id long")
+    newest = versions.filter(F.col("batch_id") == versions.agg(F.max("batch_id")).scalar())
+    labels = spark.createDataFrame([(label,) for _name, label, _column in departments], "department string")
+    return (
+        labels.join(newest, "department", "left")
+        .select("department", "orders_with_dept", "basket_penetration_pct")
+        .orderBy(F.desc("basket_penetration_pct"), "department")
+    )
 
 
 def start_department_penetration(
@@ -72,24 +83,22 @@ def start_department_penetration(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the streaming query that maintains ``output/result``."""
+    """Start the streaming query that keeps the versions of ``output/result``."""
     lines = line_streams(spark, prior_path, train_path, max_files_per_trigger)
     keys = penetration_keys(lines, tables).dropDuplicates(["order_id", "key"])
-    increments_dir = os.path.join(output, "increments")
     result_dir = os.path.join(output, "result")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("key").agg(F.count(F.lit(1)).alias("new_orders"))
-        write_batch_part(counts.coalesce(1), increments_dir, batch_id)
-        current = read_or_empty(spark, increments_dir, INCREMENT_SCHEMA)
-        penetration_from_increments(spark, current).coalesce(1).write.mode("overwrite").parquet(
-            result_dir
-        )
+        if batch_id:
+            before = spark.read.schema(_RESULT).parquet(os.path.join(result_dir, f"batch_id={batch_id - 1}"))
+        else:
+            before = spark.createDataFrame([], _RESULT)
+        write_batch_part(add_keys(before, batch).coalesce(1), result_dir, batch_id)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (
         keys.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", os.path.join(output, "_checkpoints", "keys"))
+        .option("checkpointLocation", os.path.join(output, "_checkpoints", "result"))
         .outputMode("append")
         .trigger(**trigger)
         .start()
@@ -106,5 +115,4 @@ def run_department_penetration(spark: SparkSession, data_dir: str, output: str)
         output,
     )
     query.awaitTermination()
-    increments = read_or_empty(spark, os.path.join(output, "increments"), INCREMENT_SCHEMA)
-    return penetration_from_increments(spark, increments)
+    return current_penetration(spark, output)

@@ -48,7 +48,7 @@ def line_streams(
     )
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Parquet data under ``path``, or an empty frame when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -56,6 +56,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def write_batch_part(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch_part(df: DataFrame, folder: str, batch_id: int, *partition_columns: str) -> None:
     """Write one micro-batch's output to its own partition folder, replacing a replay."""
-    df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
+    df.write.mode("overwrite").partitionBy(*partition_columns).parquet(os.path.join(folder, f"batch_id={batch_id}"))

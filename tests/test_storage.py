@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import unicodedata
 
 from cartlens import jobs
 from cartlens.plans.report import REPORT_ANALYSES
 from cartlens.plans.lines import order_lines
+from cartlens.session import database_name
+from cartlens.sources.schemas import CATALOG_CSV, TABLE_SCHEMAS
 from cartlens.sources.tables import read_tables
 from tests.compare import duck
 
@@ -43,6 +46,49 @@ def test_basket_report_matches_each_analysis(spark, data_root):
         assert got == want
 
 
+def small_shop(spark, lines):
+    """A folder with the given catalogue refresh and two products, made up for the test."""
+    folder = tempfile.mkdtemp(prefix="small-shop-")
+    write_refresh(spark, folder, lines)
+    products = [(1, "tea", 1, 1), (2, "milk", 2, 1)]
+    spark.createDataFrame(products, TABLE_SCHEMAS["products"]).write.parquet(os.path.join(folder, "products.parquet"))
+    return folder
+
+
+def write_refresh(spark, folder, lines):
+    rows = list(enumerate(["product_id,product_name,aisle_id,department_id", *lines], 1))
+    spark.createDataFrame(rows, CATALOG_CSV).write.mode("overwrite").parquet(os.path.join(folder, "catalog_csv.parquet"))
+
+
+def test_catalog_refreshes_add_up(spark):
+    folder = small_shop(spark, ["2,oat milk,2,1", "3,jam,1,1"])
+    for _ in range(2):
+        got = jobs.catalog_upsert_job(spark, folder)
+        assert multiset(got) == [(1, "tea", 1, 1), (2, "oat milk", 2, 1), (3, "jam", 1, 1)]
+    write_refresh(spark, folder, ["1,green tea,1,1"])
+    jobs.catalog_upsert_job(spark, folder)
+    loaded = spark.table(f"`{database_name('orders', folder)}`.`products`")
+    assert multiset(loaded) == [(1, "green tea", 1, 1), (2, "oat milk", 2, 1), (3, "jam", 1, 1)]
+
+
+def test_load_replaces_a_refreshed_catalogue(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    jobs.catalog_upsert_job(spark, data_dir)
+    jobs.load_tables_job(spark, data_dir)
+    loaded = spark.table(f"`{database_name('orders', data_dir)}`.`products`")
+    assert multiset(loaded) == multiset(read_tables(spark, data_dir).products)
+
+
+def test_integrity_reports_are_kept(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    reports = f"`{database_name('orders', data_dir)}`.`integrity_reports`"
+    first = multiset(jobs.integrity_report_job(spark, data_dir))
+    runs = spark.table(reports).select("run_at").distinct().count()
+    assert multiset(jobs.integrity_report_job(spark, data_dir)) == first
+    assert len(first) == 31
+    assert spark.table(reports).select("run_at").distinct().count() == runs + 1
+
+
 def test_clean_orders_quarantine(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     clean = jobs.clean_orders_job(spark, data_dir)

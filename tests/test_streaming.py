@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from cartlens.plans.baskets import department_penetration
 from cartlens.plans.lines import order_lines
 from cartlens.sources import schemas
-from cartlens.streaming.ingest import start_line_ingest
-from cartlens.streaming.penetration import INCREMENT_SCHEMA, penetration_from_increments, start_department_penetration
+from cartlens.streaming.ingest import quarantined_lines, start_line_ingest, target_lines
+from cartlens.streaming.penetration import current_penetration, start_department_penetration
 from cartlens.streaming.product_counts import read_counts, start_product_counts
-from cartlens.streaming.sources import read_or_empty
 from tests.fixture import fixture_tables, line_rows
 
 EXTRA_PRIOR = [
@@ -49,9 +48,8 @@ def staged_input(spark):
     return root, first, rest, prior, train
 
 
-def run(queries):
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
+def run(query):
+    query.awaitTermination()
 
 
 def test_line_ingest_resumes_without_loss_or_repeats(spark):
@@ -62,7 +60,7 @@ def test_line_ingest_resumes_without_loss_or_repeats(spark):
     write_parts(spark, p_dir, p_rest, 2)
     write_parts(spark, t_dir, t_rest, 1)
     run(start_line_ingest(spark, p_dir, t_dir, tables.orders, tables.products, out, max_files_per_trigger=1))
-    target = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "target")).collect())
+    target = sorted(tuple(r) for r in target_lines(spark, out).collect())
     valid_orders = {r[0] for r in tables.orders.collect()}
     valid_products = {r[0] for r in tables.products.collect()}
     expected = sorted(
@@ -70,10 +68,26 @@ def test_line_ingest_resumes_without_loss_or_repeats(spark):
         + [("order_products_train", *r) for r in train if r[0] in valid_orders and r[1] in valid_products]
     )
     assert target == expected
-    reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect())
+    reasons = sorted(r.reason for r in quarantined_lines(spark, out).collect())
     assert reasons == ["unknown_order", "unknown_product"]
 
 
+def test_line_ingest_with_orders_added_between_runs(spark):
+    """Each line is in one table, judged by the orders known when its batch ran."""
+    tables = fixture_tables(spark)
+    out, root = tempfile.mkdtemp(prefix="stream-out-"), tempfile.mkdtemp(prefix="stream-in-")
+    p_dir, t_dir = os.path.join(root, "prior"), os.path.join(root, "train")
+    rows = [(999, 1, 1, 0), (1, 1, 2, 0)]
+    write_parts(spark, p_dir, rows, 1)
+    write_parts(spark, t_dir, rows[1:], 1)
+    run(start_line_ingest(spark, p_dir, t_dir, tables.orders, tables.products, out))
+    late = tables.orders.limit(1).withColumn("order_id", F.lit(999).cast("long"))
+    write_parts(spark, p_dir, [(999, 1, 3, 1)], 1)
+    run(start_line_ingest(spark, p_dir, t_dir, tables.orders.unionByName(late), tables.products, out))
+    assert sorted(tuple(r)[1:] for r in target_lines(spark, out).collect()) == [(1, 1, 2, 0), (1, 1, 2, 0), (999, 1, 3, 1)]
+    assert [tuple(r)[1:] for r in quarantined_lines(spark, out).collect()] == [(999, 1, 1, 0, "unknown_order")]
+
+
 def test_department_penetration_stream_equals_batch(spark):
     root, (p_dir, t_dir), (p_rest, t_rest), prior, train = staged_input(spark)
     tables = fixture_tables(spark)
@@ -82,13 +96,9 @@ def test_department_penetration_stream_equals_batch(spark):
     write_parts(spark, p_dir, p_rest, 2)
     write_parts(spark, t_dir, t_rest, 1)
     run(start_department_penetration(spark, p_dir, t_dir, tables, out, max_files_per_trigger=1))
-    streamed = penetration_from_increments(
-        spark, read_or_empty(spark, os.path.join(out, "increments"), INCREMENT_SCHEMA)
-    )
+    streamed = current_penetration(spark, out)
     batch = department_penetration(order_lines(fixture_tables(spark, prior=prior, train=train)))
     assert [tuple(r) for r in streamed.collect()] == [tuple(r) for r in batch.collect()]
-    stored = spark.read.parquet(os.path.join(out, "result"))
-    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in batch.collect())
 
 
 def test_product_counts_stream_equals_batch(spark):
