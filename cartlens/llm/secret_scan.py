@@ -205,24 +205,27 @@ def learn_model(docs: DataFrame, text: str = "text", sample_rows: int = 1_000, l
     """Train on the stretches of about ``sample_rows`` texts, chosen by a hash of the text.
 
     Stretches are cut into parts of ``length`` tokens. Only texts with a possible secret
-    count, and what reaches the driver are their features. Without any secret in the sample
+    count, and what reaches the driver are the features of the first ``sample_rows`` parts, in
+    the order of that hash. Without any secret in the sample
     there is no model, and only the patterns are used.
     """
     texts = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]"))
     share = min(1.0, sample_rows / max(texts.count(), 1))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = texts.withColumn("draw", F.xxhash64("text"))
+    sample = drawn.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for each in batch["text"]:
+            for each, draw in zip(batch["text"], batch["draw"], strict=True):
                 for rows, possible, labels in labelled_stretches(each):
                     for i in range(0, len(rows), length):
                         part = slice(i, i + length)
-                        out.append((np.packbits(rows[part].astype(bool), axis=1).tobytes(), possible[part].tobytes(), labels[part].astype("i1").tobytes()))
-            yield pd.DataFrame(out, columns=["rows", "possible", "labels"])
+                        out.append((draw, np.packbits(rows[part].astype(bool), axis=1).tobytes(), possible[part].tobytes(), labels[part].astype("i1").tobytes()))
+            yield pd.DataFrame(out, columns=["draw", "rows", "possible", "labels"])
 
-    found = sample.mapInPandas(collect, "rows binary, possible binary, labels binary").orderBy("rows", "labels").limit(sample_rows).collect()
+    parts = sample.mapInPandas(collect, "draw long, rows binary, possible binary, labels binary")
+    found = parts.orderBy("draw", "rows", "labels").limit(sample_rows).collect()
     if not any(BEGIN in row["labels"] for row in found):
         return None
     width = features("x", [(0, 1)])[0].shape[1]
