@@ -153,6 +153,11 @@ def anchor_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.anchor_products(_lines(spark, data_dir))
 
 
+def product_repeat_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders between a customer's purchases of each product."""
+    return products.product_repeat_interval(_lines(spark, data_dir))
+
+
 def product_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product measures side by side."""
     return products.product_scorecard(_lines(spark, data_dir))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cartlens.session import shared_root
 
 
-def _stored_once(df: DataFrame) -> DataFrame:
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df``, checkpointed, for an aggregate that a plan needs more than once."""
     shared_root(df.sparkSession)
     return df.checkpoint()
 
@@ -42,7 +43,7 @@ def percent_ranks(df: DataFrame, measure: str, name: str = "percent_rank") -> Da
 
 def with_percent_rank(df: DataFrame, measure: str, name: str = "percent_rank") -> DataFrame:
     """``df`` with the percent rank of its ``measure`` attached to every row."""
-    df = _stored_once(df)
+    df = computed_once(df)
     return df.join(percent_ranks(df, measure, name), measure)
 
 
@@ -64,7 +65,7 @@ def filter_percent_rank(df: DataFrame, measure: str, min_rank: float) -> DataFra
     share a rank, so the kept share can differ from ``1 - min_rank`` and can be
     empty (volumes 1, 2, 3, 3, 3 never reach a rank above 0.5).
     """
-    df = _stored_once(df)
+    df = computed_once(df)
     return df.filter(F.col(measure) >= percent_rank_floor(df, measure, min_rank))
 
 

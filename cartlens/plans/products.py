@@ -10,7 +10,7 @@ every group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.ratios import pct, pct_sql
@@ -92,6 +92,23 @@ def anchor_products(lines: DataFrame, min_percentile: float = 0.90, n: int = 20)
     ).limit(n)
 
 
+def product_repeat_interval(lines: DataFrame) -> DataFrame:
+    """How many orders lie between a customer's purchases of a product, to time reminders.
+
+    An interval is the difference of a customer's consecutive order numbers with the product.
+    Returns each product's number of intervals, their mean and population deviation. Lines
+    without an order number do not count; products bought once by each customer are left out.
+    """
+    bought = lines.filter(F.col("order_number").isNotNull()).select("user_id", "product_id", "order_number").distinct()
+    before = F.lag("order_number").over(Window.partitionBy("user_id", "product_id").orderBy("order_number"))
+    intervals = bought.select("product_id", (F.col("order_number") - before).alias("interval")).dropna(subset=["interval"])
+    return intervals.groupBy("product_id").agg(
+        F.count("interval").alias("interval_count"),
+        F.avg("interval").alias("mean_interval"),
+        F.stddev_pop("interval").alias("stddev_interval"),
+    )
+
+
 def product_scorecard(lines: DataFrame) -> DataFrame:
     """All product measures side by side, with the percent rank of purchases."""
     m = _product_measures(lines)
@@ -315,3 +332,12 @@ SELECT product_id, product_name, buyers, first_order_buyers,
 FROM p
 """
 )
+
+PRODUCT_REPEAT_INTERVAL_SQL = over_lines(
+    """
+, b AS (SELECT DISTINCT user_id, product_id, order_number FROM lines WHERE order_number IS NOT NULL)
+, i AS (SELECT product_id, order_number - lag(order_number) OVER (PARTITION BY user_id, product_id ORDER BY order_number) AS d FROM b)
+SELECT product_id, COUNT(*) AS interval_count, AVG(d) AS mean_interval, STDDEV_POP(d) AS stddev_interval
+FROM i WHERE d IS NOT NULL GROUP BY product_id
+"""
+)
