@@ -1,11 +1,18 @@
-"""Removal of passages of several lines that repeat across documents.
+"""Removal of passages that repeat across documents.
 
-Each document's lines are grouped into chunks whose bounds depend on the lines alone: a
-rolling hash over the hashes of two neighbouring lines ends a chunk where it is divisible
-by :data:`MEAN_LINES`. A passage therefore falls into the same chunks wherever it stands,
-whatever comes before it. Of a chunk of two lines or more that occurs again, in the same or
-another document, the first occurrence (least id, then place) stays and the others go,
-after their text has been compared byte by byte. Only built-in functions of Spark are used.
+A passage is found by two kinds of chunks of whole lines, both of which depend on the lines
+alone, so that it has the same ones wherever it stands:
+
+- From every line on, and up to every line, the shortest run of lines that reaches
+  :data:`PASSAGE_WORDS` words; a long line is a run by itself. Any line of a passage with as
+  many words lies in such a run inside the passage, so the passage goes whole.
+- Shorter passages of several lines: a rolling hash over the hashes of two neighbouring lines
+  ends a chunk where it is divisible by :data:`MEAN_LINES`. These have two lines or more.
+
+Of a chunk that occurs again, in the same or another document, the first occurrence (least
+id, then place) stays and the others go, after their text has been compared byte by byte.
+An occurrence that overlaps the first one goes from the first one's end on. Only built-in
+functions of Spark are used.
 
 What is shuffled for all documents are hashes and line numbers; a chunk that is in a third
 of all documents is one row for each task before the shuffle.
@@ -13,12 +20,20 @@ of all documents is one row for each task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.storage import stored
 
 MEAN_LINES = 3
+PASSAGE_WORDS = 50
+
+
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value worked out once and not for every element of an inner loop."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def _rolled(hashes: Column, i: Column) -> Column:
@@ -28,33 +43,76 @@ def _rolled(hashes: Column, i: Column) -> Column:
     return turned.bitwiseXOR(F.get(hashes, i))
 
 
+def _run(start: Column, end: Column) -> Column:
+    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+
+def _hashed_runs(hashes: Column) -> Column:
+    """The runs of two lines or more between the bounds that the rolling hash sets."""
+    last = F.size(hashes) - 1
+    ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(_rolled(hashes, i), F.lit(MEAN_LINES)) == 0))
+
+    def between(ends: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.transform(ends, lambda end: end + 1))
+        return F.filter(F.zip_with(starts, ends, _run), lambda run: run["end"] > run["start"])
+
+    return _once(ends, between)
+
+
+def _worded_runs(words: Column) -> Column:
+    """The shortest runs with :data:`PASSAGE_WORDS` words from and up to every line.
+
+    Each stretch of that many words which begins or ends with a line gives a run. Blank lines
+    next to it are in a second run, as they may belong to the passage or not.
+    """
+
+    def runs(line_of: Column) -> Column:
+        def around(k: Column) -> tuple[Column, Column, Column, Column]:
+            before = F.coalesce(F.get(line_of, k - 1), F.lit(-1))
+            after = F.coalesce(F.get(line_of, k + PASSAGE_WORDS), F.size(words))
+            return before, F.get(line_of, k), F.get(line_of, k + PASSAGE_WORDS - 1), after
+
+        def at_bound(k: Column) -> Column:
+            before, start, end, after = around(k)
+            return (before != start) | (after != end)
+
+        def with_blanks(k: Column) -> Column:
+            before, start, end, after = around(k)
+            return F.array(
+                _run(start, end),
+                F.when(before < start - 1, _run(before + 1, end)),
+                F.when(after > end + 1, _run(start, after - 1)),
+            )
+
+        stretches = F.filter(F.sequence(F.lit(0), F.size(line_of) - PASSAGE_WORDS), at_bound)
+        found = F.filter(F.flatten(F.transform(stretches, with_blanks)), lambda run: run.isNotNull())
+        return F.when(F.size(line_of) >= PASSAGE_WORDS, found).otherwise(F.slice(found, 1, 0))
+
+    return _once(F.flatten(F.transform(words, lambda count, i: F.array_repeat(i, count))), runs)
+
+
 def line_chunks(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Every chunk of two lines or more: ``id, row_hash, start, lines, chunk``.
+    """Every chunk: ``id, row_hash, start, lines, chunk``; some may come twice.
 
     ``start`` counts lines from 0, and ``chunk`` is the hash of the chunk's line hashes.
     """
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
     hashed = docs.select(
         F.col(id_column).alias("id"),
         F.xxhash64(id_column, text).alias("row_hash"),
-        F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.xxhash64(line)).alias("hashes"),
-    ).where(F.size("hashes") > 1)
+        F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+        # More words than a passage needs make no difference.
+        F.transform(lines, lambda line: F.least(F.regexp_count(line, F.lit(r"\S+")), F.lit(PASSAGE_WORDS))).alias("words"),
+    ).where((F.size("hashes") > 1) | (F.get("words", F.lit(0)) >= PASSAGE_WORDS))
     hashed = stored(hashed, "line-hashes")
-    last = F.size("hashes") - 1
-    ends = F.filter(
-        F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(_rolled(F.col("hashes"), i), F.lit(MEAN_LINES)) == 0)
-    )
-    starts = F.concat(F.array(F.lit(0)), F.transform("ends", lambda end: end + 1))
-    return (
-        hashed.withColumn("ends", ends)
-        .select("id", "row_hash", "hashes", F.explode(F.zip_with(starts, "ends", lambda a, b: F.struct(a.alias("start"), b.alias("end")))).alias("at"))
-        .where(F.col("at.end") > F.col("at.start"))
-        .withColumn("lines", F.col("at.end") - F.col("at.start") + 1)
-        .select("id", "row_hash", "at.start", "lines", F.xxhash64(F.slice("hashes", F.col("at.start") + 1, F.col("lines"))).alias("chunk"))
-    )
 
+    def keyed(run: Column) -> Column:
+        lines = run["end"] - run["start"] + 1
+        chunk = F.xxhash64(F.slice(F.col("hashes"), run["start"] + 1, lines))
+        return F.struct(run["start"].alias("start"), lines.alias("lines"), chunk.alias("chunk"))
 
-def _lines(text: str, start: Column, count: Column) -> Column:
-    return F.array_join(F.slice(F.split(text, "\n"), start + 1, count), "\n")
+    runs = F.concat(_hashed_runs(F.col("hashes")), _worded_runs(F.col("words")))
+    return hashed.select("id", "row_hash", F.explode(F.transform(runs, keyed)).alias("at")).select("id", "row_hash", "at.*")
 
 
 def _same_row(left: DataFrame, right: DataFrame, id_column: str) -> Column:
@@ -78,27 +136,38 @@ def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text: str
     # Chunks that share a hash are equal only if a single text stands behind it.
     texts = keyed.select(F.col(id_column), "row_hash", F.col(text).alias("whole"))
     held = found.groupBy("id", "row_hash").agg(F.collect_list(F.struct("chunk", "start", "lines")).alias("parts"))
+
+    def passages(lines: Column) -> Column:
+        def passage(part: Column) -> Column:
+            return F.array_join(F.slice(lines, part["start"] + 1, part["lines"]), "\n")
+
+        return F.transform("parts", lambda part: F.struct(part["chunk"].alias("chunk"), passage(part).alias("passage")))
+
     same = (
         texts.join(held, _same_row(texts, held, id_column))
-        .select("whole", F.explode("parts").alias("part"))
-        .groupBy("part.chunk", _lines("whole", F.col("part.start"), F.col("part.lines")).alias("passage"))
+        .select(F.explode(_once(F.split("whole", "\n"), passages)).alias("part"))
+        .groupBy("part.chunk", "part.passage")
         .agg(F.count(F.lit(1)))
         .groupBy("chunk")
         .agg(F.count(F.lit(1)).alias("texts"))
         .where("texts = 1")
     )
+    in_first_row = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("row_hash") == F.col("first.row_hash"))
+    begin = F.when(in_first_row, F.greatest("start", F.col("first.start") + F.col("lines"))).otherwise(F.col("start"))
     gone = (
         found.where(place != F.col("first"))
         .join(same, "chunk", "left_semi")
         .groupBy("id", "row_hash")
-        .agg(F.collect_list(F.struct("start", "lines")).alias("gone"), F.sum("lines").alias("removed_lines"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence(begin, F.col("start") + F.col("lines") - 1)))).alias("gone"))
     )
-    gone = stored(gone, "removed-chunks")
-    stays = F.filter(
-        F.split(text, "\n"),
-        lambda _, i: ~F.exists("gone", lambda part: (i >= part["start"]) & (i < part["start"] + part["lines"])),
-    )
-    joined = keyed.join(gone, _same_row(keyed, gone, id_column), "left")
-    return joined.withColumn(text, F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(stays, "\n"))).select(
-        *(F.col(c) for c in docs.columns), F.coalesce("removed_lines", F.lit(0)).alias("removed_lines")
+    gone = stored(gone, "removed-lines")
+
+    def without_gone(lines: Column) -> Column:
+        stays = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        return F.array_join(F.transform(stays, lambda i: F.get(lines, i)), "\n")
+
+    joined = keyed.join(gone, _same_row(keyed, gone, id_column), "left").withColumn(
+        "removed_lines", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")
     )
+    shortened = F.when(F.col("gone").isNull(), F.col(text)).otherwise(_once(F.split(text, "\n"), without_gone))
+    return joined.withColumn(text, shortened).select(*(F.col(c) for c in docs.columns), "removed_lines")

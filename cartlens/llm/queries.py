@@ -127,5 +127,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the passages of several lines that occur elsewhere before."""
+    """All documents without the passages of several lines or 50 words that occur elsewhere before."""
     return remove_repeated_chunks(_documents(spark, data_dir))
