@@ -9,9 +9,9 @@ paths whose mean reaches half of the page's mean plus deviation are content. The
 the innermost element that holds the content blocks, and all of its blocks are kept
 in page order, short headings and list items too.
 
-Elements whose tag, class, id or role says that they are something else (menus,
-headers, footers, asides, notices, adverts, forms, reader comments, scripts, styles)
-never give text.
+Elements whose tag says that they are something else (menus, headers, footers, asides,
+forms, scripts, styles) never give text. Those whose class, id or role says so (adverts,
+notices, reader comments and the like) give none unless they hold most of the running text.
 """
 
 from __future__ import annotations
@@ -35,6 +35,18 @@ SIDE_NAMES = frozenset(
     "cookie cookies consent alert popup modal newsletter subscribe form search login share sharing social "
     "related recommended comment comments reply replies respond discussion".split()
 )
+#: Words that say where such a part is or that it is a box, as in ``site-header`` or ``comments-area``.
+LAYOUT_WORDS = frozenset(
+    "site page global left right top bottom primary secondary area bar box block container inner outer list section "
+    "widget wrap wrapper".split()
+)
+#: Of the side names, those of readers' own running text.
+TALK_NAMES = frozenset("comment comments reply replies respond discussion".split())
+#: Side names that are as well the topic of a section, when they are its id.
+TOPICS = frozenset("discussion related search notice notices alert form menu login social share sharing reply replies promo".split())
+ARTICLE_TAGS = frozenset(["article", "main"])
+#: Elements whose class, id or role says nothing about their text: the page, the article, headings.
+UNNAMED_TAGS = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are part of the running text.
 INLINE_TAGS = frozenset(
@@ -54,27 +66,40 @@ _TOKEN = re.compile(
     r"""|<[a-zA-Z/!?][^>]*\Z""",
     re.S,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?¿¡。，、；：！？…]")
 
 
-def _is_side(tag: str, attributes: str) -> bool:
-    if tag in SIDE_TAGS:
-        return True
+def _side_names(tag: str, attributes: str, in_article: bool) -> set[str]:
+    """The side names among the element's class, id and role.
+
+    A name of several words counts if all of them are side names or layout words:
+    ``cookie-notice`` does, ``search-results`` and ``has-sidebar`` do not.
+    """
+    names: set[str] = set()
+    if tag in UNNAMED_TAGS or "=" not in attributes:
+        return names
     for found in _NAMED.finditer(attributes):
-        words = re.split(r"[^a-z]+", next(g for g in found.groups() if g is not None).lower())
-        if not SIDE_NAMES.isdisjoint(words):
-            return True
-    return False
+        topics = TOPICS if found[1].lower() == "id" and (in_article or tag == "section") else frozenset()
+        for name in next(g for g in found.groups()[1:] if g is not None).lower().split():
+            words = set(re.findall(r"[^\W\d_]+", name))
+            if words <= SIDE_NAMES | LAYOUT_WORDS and not words <= topics:
+                names |= words & SIDE_NAMES
+    return names
+
+
+Block = tuple[tuple[int, ...], str, str]
 
 
-def page_blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
-    """The text blocks of a page outside its side elements, in order.
+def page_blocks(page: str) -> tuple[list[Block], dict[int, tuple[set[str], bool]]]:
+    """The text blocks of a page in order, and its elements with side names.
 
-    Each is (numbers of the enclosing elements from the root, their tag path, text).
-    Unclosed and wrongly nested tags are read as browsers do in the usual cases.
+    The latter are by number: the names, and whether the element is inside an article.
+    Each block is (numbers of the enclosing elements from the root, their tag path, text).
+    Elements that are side parts by their tag give no blocks. Unclosed and wrongly nested tags are read as browsers do in the usual cases.
     """
-    blocks: list[tuple[tuple[int, ...], str, str]] = []
+    blocks: list[Block] = []
+    named: dict[int, tuple[set[str], bool]] = {}
     stack: list[tuple[str, int, bool]] = []  # tag, number, inside a side element
     parts: list[str] = []
     number = 0
@@ -126,9 +151,16 @@ def page_blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
             flush()
         if tag not in VOID_TAGS:
             number += 1
-            stack.append((tag, number, bool(stack and stack[-1][2]) or _is_side(tag, token[3])))
+            side = bool(stack and stack[-1][2]) or tag in SIDE_TAGS
+            within = any(x[0] in ARTICLE_TAGS for x in stack)
+            if not side and (names := _side_names(tag, token[3], within)):
+                if tag in INLINE_TAGS:
+                    side = True
+                else:
+                    named[number] = names, within
+            stack.append((tag, number, side))
     flush()
-    return blocks
+    return blocks, named
 
 
 def _smoothed(values: np.ndarray) -> np.ndarray:
@@ -149,9 +181,33 @@ def content_paths(paths: list[str], texts: list[str], share: float = 0.5) -> set
     return {name for name, value in zip(names, mean, strict=True) if value >= least}
 
 
+def _article_blocks(blocks: list[Block], named: dict[int, tuple[set[str], bool]]) -> list[Block]:
+    """The blocks outside elements with side names.
+
+    An element with most of the page's running text is no side part, whatever its name, except
+    beside an article or main element. One with readers' comments is a side part unless there
+    is no other running text.
+    """
+    if not blocks or not named:
+        return blocks
+    articles = [places for places, path, _ in blocks if not ARTICLE_TAGS.isdisjoint(path.split("/"))]
+    held = {n: 0 for n, (_, within) in named.items() if within or all(n in places for places in articles)}
+    sides = named.keys() - held.keys()
+    if held:
+        running = content_paths([path for _, path, _ in blocks], [text for _, _, text in blocks])
+        total = 0
+        for places, path, text in blocks:
+            if path in running and sides.isdisjoint(places):
+                total += len(text)
+                for place in held.keys() & places:
+                    held[place] += len(text)
+        sides |= {n for n, size in held.items() if size * 2 <= total or (size < total and named[n][0] & TALK_NAMES)}
+    return [block for block in blocks if sides.isdisjoint(block[0])]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line; empty for a null or empty page."""
-    blocks = page_blocks(page or "")
+    blocks = _article_blocks(*page_blocks(page or ""))
     if not blocks:
         return ""
     chosen = content_paths([path for _, path, _ in blocks], [text for _, _, text in blocks])
