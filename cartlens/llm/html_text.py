@@ -6,8 +6,10 @@ article hold long, punctuated text, while menu items hold a word or two. For eve
 path of a page two ratios are taken, characters per block and punctuation marks per
 block. Along the page they are smoothed over neighbouring blocks and multiplied;
 paths whose mean reaches half of the page's mean plus deviation are content. The article is
-the innermost element that holds the content blocks, and all of its blocks are kept
-in page order, short headings and list items too.
+the article or main element around the content blocks. On a page without one it is the
+innermost element that holds them, with what stands before and after it up to the next menu,
+header, footer or other side part. All of its blocks are kept in page order, titles, short
+headings and list items too.
 
 Elements whose tag says that they are something else (menus, headers, footers, asides,
 forms, scripts, styles) never give text. Those whose class, id or role says so (adverts,
@@ -40,6 +42,12 @@ LAYOUT_WORDS = frozenset(
     "site page global left right top bottom primary secondary area bar box block container inner outer list section "
     "widget wrap wrapper".split()
 )
+#: Side elements and names that do not end an article, as they stand within its text too.
+AMID_TAGS = frozenset("head form dialog button select".split())
+AMID_NAMES = frozenset(
+    "ad ads advert advertisement advertising sponsor sponsored promo banner notice notices cookie cookies consent alert "
+    "popup modal newsletter subscribe form search login share sharing social".split()
+)
 #: Of the side names, those of readers' own running text.
 TALK_NAMES = frozenset("comment comments reply replies respond discussion".split())
 #: Side names that are as well the topic of a section, when they are its id.
@@ -96,7 +104,8 @@ def page_blocks(page: str) -> tuple[list[Block], dict[int, tuple[set[str], bool]
 
     The latter are by number: the names, and whether the element is inside an article.
     Each block is (numbers of the enclosing elements from the root, their tag path, text).
-    Elements that are side parts by their tag give no blocks. Unclosed and wrongly nested tags are read as browsers do in the usual cases.
+    Elements that are side parts by their tag give no text, only an empty block where the
+    article may end. Unclosed and wrongly nested tags are read as browsers do in the usual cases.
     """
     blocks: list[Block] = []
     named: dict[int, tuple[set[str], bool]] = {}
@@ -151,7 +160,11 @@ def page_blocks(page: str) -> tuple[list[Block], dict[int, tuple[set[str], bool]
             flush()
         if tag not in VOID_TAGS:
             number += 1
-            side = bool(stack and stack[-1][2]) or tag in SIDE_TAGS
+            side = bool(stack and stack[-1][2])
+            if not side and tag in SIDE_TAGS:
+                side = True
+                if tag not in AMID_TAGS:
+                    blocks.append(((), "", ""))
             within = any(x[0] in ARTICLE_TAGS for x in stack)
             if not side and (names := _side_names(tag, token[3], within)):
                 if tag in INLINE_TAGS:
@@ -182,43 +195,60 @@ def content_paths(paths: list[str], texts: list[str], share: float = 0.5) -> set
 
 
 def _article_blocks(blocks: list[Block], named: dict[int, tuple[set[str], bool]]) -> list[Block]:
-    """The blocks outside elements with side names.
+    """The blocks outside elements with side names; where one may end the article, an empty block.
 
     An element with most of the page's running text is no side part, whatever its name, except
     beside an article or main element. One with readers' comments is a side part unless there
     is no other running text.
     """
-    if not blocks or not named:
+    texts = [block for block in blocks if block[2]]
+    if not texts or not named:
         return blocks
-    articles = [places for places, path, _ in blocks if not ARTICLE_TAGS.isdisjoint(path.split("/"))]
+    articles = [places for places, path, _ in texts if not ARTICLE_TAGS.isdisjoint(path.split("/"))]
     held = {n: 0 for n, (_, within) in named.items() if within or all(n in places for places in articles)}
     sides = named.keys() - held.keys()
     if held:
-        running = content_paths([path for _, path, _ in blocks], [text for _, _, text in blocks])
+        running = content_paths([path for _, path, _ in texts], [text for _, _, text in texts])
         total = 0
-        for places, path, text in blocks:
+        for places, path, text in texts:
             if path in running and sides.isdisjoint(places):
                 total += len(text)
                 for place in held.keys() & places:
                     held[place] += len(text)
         sides |= {n for n, size in held.items() if size * 2 <= total or (size < total and named[n][0] & TALK_NAMES)}
-    return [block for block in blocks if sides.isdisjoint(block[0])]
+    ends = {n for n in sides if not named[n][0] <= AMID_NAMES}
+    return [
+        block if sides.isdisjoint(block[0]) else ((), "", "")
+        for block in blocks
+        if sides.isdisjoint(block[0]) or not ends.isdisjoint(block[0])
+    ]
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line; empty for a null or empty page."""
     blocks = _article_blocks(*page_blocks(page or ""))
-    if not blocks:
+    texts = [block for block in blocks if block[2]]
+    if not texts:
         return ""
-    chosen = content_paths([path for _, path, _ in blocks], [text for _, _, text in blocks])
-    inside = [places for places, path, _ in blocks if path in chosen]
-    if len(inside) == 1:  # one block: its siblings belong to the article as well
-        inside = [inside[0][:-1]]
-    common = inside[0]
-    for places in inside:
+    chosen = content_paths([path for _, path, _ in texts], [text for _, _, text in texts])
+    inside = [(places, path) for places, path, _ in texts if path in chosen]
+    common, path = inside[0]
+    for places, _ in inside:
         while places[: len(common)] != common:
             common = common[:-1]
-    return "\n".join(text for places, _, text in blocks if places[: len(common)] == common)
+    tags = path.split("/")[: len(common)]
+    article = next((i for i in range(len(tags), 0, -1) if tags[i - 1] in ARTICLE_TAGS), None)
+    if article is not None:
+        return "\n".join(text for places, _, text in texts if places[:article] == common[:article])
+    if len(inside) == 1:  # one block: its siblings belong to the article as well
+        common = common[:-1]
+    held = [i for i, (places, _, text) in enumerate(blocks) if text and places[: len(common)] == common]
+    first, last = held[0], held[-1]
+    while first > 0 and blocks[first - 1][2]:
+        first -= 1
+    while last + 1 < len(blocks) and blocks[last + 1][2]:
+        last += 1
+    return "\n".join(text for _, _, text in blocks[first : last + 1] if text)
 
 
 def extract_main_text(page: Column | str) -> Column:
