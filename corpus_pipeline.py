@@ -15,9 +15,14 @@ from cartlens.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a language; those without a single letter go."""
+    """Keep documents in a language; those without a single letter go.
+
+    Where no labelled document is there to learn from, any letter will do.
+    """
     found = language_id.identify_language("text", queries.language_profiles(docs))
-    return docs.withColumn("found_language", found["language"]).where(F.col("found_language") != language_id.UNKNOWN).drop("found_language")
+    return docs.withColumn("found_language", found["language"]).where(
+        (F.col("found_language") != language_id.UNKNOWN) | F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    ).drop("found_language")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
