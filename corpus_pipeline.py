@@ -7,12 +7,14 @@ a lost executor never repeats an earlier stage. The last stage returns the packe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import exact_dedup, language_id, near_duplicates, queries, secret_scan
 from cartlens.llm.storage import stored
 
+ROW = "row_number_in_stage"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a language; those without a single letter go.
@@ -25,18 +27,31 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     ).drop("found_language")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, as ids can be null or stand for several rows."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _one_of_each(numbered: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """Keep one row of each group; ``groups`` has every row's number and ``group``."""
+    members = stored(groups.join(numbered.select(ROW, "doc_id"), ROW), "members")
+    kept = members.groupBy("group").agg(best.alias("best")).select(F.col(f"best.{ROW}").alias(ROW))
+    gone = members.select(ROW).join(kept, ROW, "left_anti")
+    return numbered.join(gone, ROW, "left_anti").drop(ROW)
+
+
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the row with the largest id of each group of equal texts."""
-    groups = exact_dedup.group_duplicates(docs)
-    gone = groups.where(F.col("doc_id") != F.col("keep_id")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of equal texts, one with the largest id."""
+    numbered = _numbered(docs)
+    groups = exact_dedup.group_duplicates(numbered, ROW).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    return _one_of_each(numbered, groups, F.max(F.struct("doc_id", ROW))).select(*docs.columns)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate class, the one with the least id."""
-    classes = near_duplicates.near_duplicates(docs)
-    gone = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate class, one with the least id."""
+    numbered = _numbered(docs)
+    classes = near_duplicates.near_duplicates(numbered, ROW).select(F.col("doc_id").alias(ROW), F.col("class_id").alias("group"))
+    return _one_of_each(numbered, classes, F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))).select(*docs.columns)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
