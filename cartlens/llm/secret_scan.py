@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.storage import stored
+
 PATTERN_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "model"
 _ASSIGN = re.compile(
@@ -201,18 +203,29 @@ def labelled_stretches(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield rows, possible, np.array(labels)
 
 
+def _teaches(text: str) -> bool:
+    """Whether a pattern finds a secret that has a token the model can label."""
+    spans = pattern_spans(text)
+    return bool(spans) and any(s < m.end() and m.start() < e for m in _POSSIBLE.finditer(text) for s, e, _ in spans)
+
+
 def learn_model(docs: DataFrame, text: str = "text", sample_rows: int = 1_000, length: int = 24) -> ChainModel | None:
-    """Train on the stretches of about ``sample_rows`` texts, chosen by a hash of the text.
+    """Train on stretches of texts with a possible secret, chosen by a hash of the text.
 
-    Stretches are cut into parts of ``length`` tokens. Only texts with a possible secret
-    count, and what reaches the driver are the features of the first ``sample_rows`` parts, in
-    the order of that hash. Without any secret in the sample
-    there is no model, and only the patterns are used.
+    Stretches are cut into parts of ``length`` tokens. Texts in which a pattern finds a secret
+    are drawn apart from the others, up to half of ``sample_rows`` parts, so that a single
+    secret anywhere in the table is learned from. What reaches the driver are hashes and the
+    features of ``sample_rows`` parts. Without any such secret in the table there is no model,
+    and only the patterns are used.
     """
-    texts = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]"))
-    share = min(1.0, sample_rows / max(texts.count(), 1))
-    drawn = texts.withColumn("draw", F.xxhash64("text"))
-    sample = drawn.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
+    texts = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]")).withColumn("draw", F.xxhash64("text"))
+    teaches = F.pandas_udf(lambda batch: batch.map(_teaches), "boolean")
+    draws = stored(texts.select("draw", teaches("text").alias("teaches")), "secret-draws").distinct()
+    with_secret = [row["draw"] for row in draws.where("teaches").orderBy("draw").limit(sample_rows // 2).collect()]
+    if not with_secret:
+        return None
+    others = [row["draw"] for row in draws.where("not teaches").orderBy("draw").limit(sample_rows).collect()]
+    sample = texts.where(F.col("draw").isin(with_secret + others)).groupBy("draw").agg(F.first("text").alias("text"))
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -224,10 +237,11 @@ def learn_model(docs: DataFrame, text: str = "text", sample_rows: int = 1_000, l
                         out.append((draw, np.packbits(rows[part].astype(bool), axis=1).tobytes(), possible[part].tobytes(), labels[part].astype("i1").tobytes()))
             yield pd.DataFrame(out, columns=["draw", "rows", "possible", "labels"])
 
-    parts = sample.mapInPandas(collect, "draw long, rows binary, possible binary, labels binary")
-    found = parts.orderBy("draw", "rows", "labels").limit(sample_rows).collect()
-    if not any(BEGIN in row["labels"] for row in found):
-        return None
+    parts = stored(sample.mapInPandas(collect, "draw long, rows binary, possible binary, labels binary"), "secret-parts")
+    begins = F.instr(F.hex("labels"), f"{BEGIN:02X}") > 0
+    order = ("draw", "rows", "labels")
+    found = parts.where(begins).orderBy(*order).limit(sample_rows // 2).collect()
+    found += parts.where(~begins).orderBy(*order).limit(sample_rows - len(found)).collect()
     width = features("x", [(0, 1)])[0].shape[1]
     rows = np.zeros((len(found), length, width))
     possible = np.zeros((len(found), length), dtype=bool)
