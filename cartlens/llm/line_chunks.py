@@ -143,20 +143,20 @@ def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text: str
 
         return F.transform("parts", lambda part: F.struct(part["chunk"].alias("chunk"), passage(part).alias("passage")))
 
-    same = (
+    unlike = (
         texts.join(held, _same_row(texts, held, id_column))
         .select(F.explode(_once(F.split("whole", "\n"), passages)).alias("part"))
         .groupBy("part.chunk", "part.passage")
         .agg(F.count(F.lit(1)))
         .groupBy("chunk")
         .agg(F.count(F.lit(1)).alias("texts"))
-        .where("texts = 1")
+        .where("texts > 1")
     )
     in_first_row = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("row_hash") == F.col("first.row_hash"))
     begin = F.when(in_first_row, F.greatest("start", F.col("first.start") + F.col("lines"))).otherwise(F.col("start"))
     gone = (
         found.where(place != F.col("first"))
-        .join(same, "chunk", "left_semi")
+        .join(F.broadcast(unlike), "chunk", "left_anti")  # hardly ever a row: hashes of 64 bits
         .groupBy("id", "row_hash")
         .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence(begin, F.col("start") + F.col("lines") - 1)))).alias("gone"))
     )
