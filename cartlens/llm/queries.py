@@ -12,7 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import byte_bpe, exact_dedup, fingerprints, html_text, language_id, near_duplicates, packing, secret_scan, shards
+from cartlens.llm import (
+    byte_bpe,
+    exact_dedup,
+    fingerprints,
+    html_text,
+    language_id,
+    mixing,
+    near_duplicates,
+    packing,
+    secret_scan,
+    shards,
+    whitening,
+)
 from cartlens.llm.line_chunks import remove_repeated_chunks
 from cartlens.llm.storage import stored
 
@@ -129,3 +141,36 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages of several lines or 50 words that occur elsewhere before."""
     return remove_repeated_chunks(_documents(spark, data_dir))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes, weighed 5, 2 and 1 in turn.
+
+    The mix holds one and a half times the words there are; no document is taken more than twice.
+    """
+    sized = _documents(spark, data_dir).select(
+        "doc_id", "source", mixing.word_count("text").alias("size"), F.xxhash64("doc_id", "text").alias("draw")
+    )
+    return mixing.mix_sources(stored(sized, "sizes")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """The whitened values of every embedding on the first four directions, learned from its distinct vectors."""
+    table = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    whole = table.select("vec_id", whitening.whole_vectors("embedding").alias("vector")).where(F.col("vector").isNotNull())
+    rows = whitening.same_length(stored(whole, "vectors"), "vector")
+    distinct = stored(rows.select("vector").distinct(), "distinct-vectors")
+    model = whitening.learn_whitening(distinct)
+    shares = F.array(*[F.lit(float(share)) for share in model.explained[:components]]).cast("array<double>")
+    found = rows.select("vec_id", whitening.whiten("vector", model, components).alias("found"))
+    return found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(whitening.identity_error(distinct, model, components)).alias("identity_error"),
+    )
