@@ -25,9 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.fuse_filter import build_filter, may_contain
+from cartlens.llm.key_filter import with_likely
 from cartlens.llm.storage import stored
 
 
+#: Texts for each filter, and for each task that screens arriving ones.
+BUCKET_TEXTS = 250_000
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Stored distinct texts, their filters, and the rows that hold the texts."""
@@ -65,7 +70,7 @@ def _distinct(rows: DataFrame) -> DataFrame:
     return rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("size"))
 
 
-def take_snapshot(texts: DataFrame, bucket_texts: int = 250_000) -> Snapshot:
+def take_snapshot(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> Snapshot:
     """Store distinct texts (``digest, keep_id, size``) with a filter for each bucket.
 
     Buckets hold about ``bucket_texts`` texts at any size of the table, as digests spread
@@ -95,12 +100,13 @@ def screen(texts: DataFrame, snapshot: Snapshot) -> DataFrame:
             return left.iloc[:0]
         return left[may_contain(right["filter"].iloc[0], _keys(left["digest"]))]
 
-    arriving = texts.withColumn("bucket", _bucket(snapshot.buckets))
-    return (
-        arriving.groupBy("bucket")
-        .cogroup(snapshot.filters.groupBy("bucket"))
-        .applyInPandas(keep, arriving.schema)
-    )
+    # A bucket's arriving texts are dealt to several tasks when they are many for its filter.
+    parts = ceil(texts.count() / (snapshot.buckets * BUCKET_TEXTS)) or 1
+    part = F.pmod(F.xxhash64("digest"), F.lit(parts)).cast("int")
+    arriving = texts.withColumns({"bucket": _bucket(snapshot.buckets), "part": part})
+    filters = snapshot.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    screened = arriving.groupBy("bucket", "part").cogroup(filters.groupBy("bucket", "part"))
+    return screened.applyInPandas(keep, arriving.schema).drop("part")
 
 
 def match_batch(batch: DataFrame, snapshot: Snapshot, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -111,17 +117,13 @@ def match_batch(batch: DataFrame, snapshot: Snapshot, docs: DataFrame, id_column
     """
     known = snapshot.texts.select("digest", F.col("keep_id").alias("known_id"), F.col("size").alias("known_size"))
     pairs = stored(screen(batch, snapshot).join(known, "digest"), "positives")
-    sides = pairs.select("digest", F.explode(F.array("keep_id", "known_id")).alias("side_id"))
-    # A repeated id has several texts; a pair holds when the two sides share one.
-    texts = docs.select(F.col(id_column).alias("side_id"), normalised(text).alias("bytes"))
-    same = (
-        sides.join(texts, "side_id")
-        .groupBy("digest", "bytes")
-        .agg(F.min("side_id").alias("low"), F.max("side_id").alias("high"), F.count(F.lit(1)).alias("sides"))
-        .where((F.col("low") < F.col("high")) | (F.col("sides") > 1))
-        .select("digest")
-        .distinct()
+    sides = pairs.select(F.explode(F.array("keep_id", "known_id")).alias("side_id"))
+    # Only rows that stand for a text of a pair are sent on; a few others pass the filter and match no pair.
+    texts = docs.select(F.col(id_column).alias("side_id"), F.col(text).alias("text"))
+    compared = with_likely(texts, ["side_id"], sides).where("likely").select(
+        _digest("text").alias("digest"), normalised("text").alias("bytes")
     )
+    same = compared.groupBy("digest").agg(F.min("bytes").alias("least"), F.max("bytes").alias("most")).where("least = most")
     return pairs.join(same, "digest", "left_semi").select("digest", "known_id", "known_size")
 
 

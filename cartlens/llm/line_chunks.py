@@ -7,7 +7,8 @@ alone, so that it has the same ones wherever it stands:
   :data:`PASSAGE_WORDS` words; a long line is a run by itself. Any line of a passage with as
   many words lies in such a run inside the passage, so the passage goes whole.
 - Shorter passages of several lines: a rolling hash over the hashes of two neighbouring lines
-  ends a chunk where it is divisible by :data:`MEAN_LINES`. These have two lines or more.
+  ends a chunk where it is divisible by :data:`MEAN_LINES`. These have two lines or more and at
+  least :data:`LEAST_WORDS` words.
 
 Of a chunk that occurs again, in the same or another document, the first occurrence (least
 id, then place) stays and the others go, after their text has been compared byte by byte.
@@ -25,10 +26,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.key_filter import with_likely
 from cartlens.llm.storage import stored
 
 MEAN_LINES = 3
 PASSAGE_WORDS = 50
+#: Shorter passages need as many words, so that closing braces and blank lines are none.
+LEAST_WORDS = 10
 
 
 def _once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -47,14 +51,18 @@ def _run(start: Column, end: Column) -> Column:
     return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
 
 
-def _hashed_runs(hashes: Column) -> Column:
+def _hashed_runs(hashes: Column, words: Column) -> Column:
     """The runs of two lines or more between the bounds that the rolling hash sets."""
     last = F.size(hashes) - 1
     ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(_rolled(hashes, i), F.lit(MEAN_LINES)) == 0))
 
+    def words_in(run: Column) -> Column:
+        counts = F.slice(words, run["start"] + 1, run["end"] - run["start"] + 1)
+        return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
     def between(ends: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.transform(ends, lambda end: end + 1))
-        return F.filter(F.zip_with(starts, ends, _run), lambda run: run["end"] > run["start"])
+        return F.filter(F.zip_with(starts, ends, _run), lambda run: (run["end"] > run["start"]) & (words_in(run) >= LEAST_WORDS))
 
     return _once(ends, between)
 
@@ -111,7 +119,7 @@ def line_chunks(docs: DataFrame, id_column: str, text: str) -> DataFrame:
         chunk = F.xxhash64(F.slice(F.col("hashes"), run["start"] + 1, lines))
         return F.struct(run["start"].alias("start"), lines.alias("lines"), chunk.alias("chunk"))
 
-    runs = F.concat(_hashed_runs(F.col("hashes")), _worded_runs(F.col("words")))
+    runs = F.concat(_hashed_runs(F.col("hashes"), F.col("words")), _worded_runs(F.col("words")))
     return hashed.select("id", "row_hash", F.explode(F.transform(runs, keyed)).alias("at")).select("id", "row_hash", "at.*")
 
 
@@ -126,7 +134,10 @@ def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text: str
     is nothing but repeated chunks keeps an empty text; a null text stays null. Rows that
     repeat in full, id included, count as one document.
     """
-    docs = docs.drop("removed_lines")
+    names = [name for name in docs.columns if name.lower() != "removed_lines"]
+    # Columns are numbered meanwhile, so that none has a name used here.
+    docs = docs.select(*(F.col(f"`{name}`").alias(f"column_{i}") for i, name in enumerate(names)))
+    id_column, text = (f"column_{names.index(name)}" for name in (id_column, text))
     chunks = stored(line_chunks(docs, id_column, text).distinct(), "line-chunks")
     place = F.struct("id", "row_hash", "start")
     repeated = chunks.groupBy("chunk").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -134,7 +145,8 @@ def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text: str
     keyed = docs.withColumn("row_hash", F.xxhash64(id_column, text))
 
     # Chunks that share a hash are equal only if a single text stands behind it.
-    texts = keyed.select(F.col(id_column), "row_hash", F.col(text).alias("whole"))
+    texts = with_likely(keyed, [id_column, "row_hash"], found.select("id", "row_hash")).where("likely")
+    texts = texts.select(id_column, "row_hash", F.col(text).alias("whole"))
     held = found.groupBy("id", "row_hash").agg(F.collect_list(F.struct("chunk", "start", "lines")).alias("parts"))
 
     def passages(lines: Column) -> Column:
@@ -166,8 +178,12 @@ def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text: str
         stays = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
         return F.array_join(F.transform(stays, lambda i: F.get(lines, i)), "\n")
 
-    joined = keyed.join(gone, _same_row(keyed, gone, id_column), "left").withColumn(
-        "removed_lines", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")
-    )
+    # Most documents lose nothing: they are returned from where they are read.
+    split = with_likely(keyed, [id_column, "row_hash"], gone.select("id", "row_hash"))
+    touched = split.where("likely")
+    joined = touched.join(gone, _same_row(touched, gone, id_column), "left")
     shortened = F.when(F.col("gone").isNull(), F.col(text)).otherwise(_once(F.split(text, "\n"), without_gone))
-    return joined.withColumn(text, shortened).select(*(F.col(c) for c in docs.columns), "removed_lines")
+    removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")
+    changed = joined.withColumns({"removed_lines": removed, text: shortened}).select(*docs.columns, "removed_lines")
+    whole = split.where("not likely").select(*docs.columns, F.lit(0).cast("long").alias("removed_lines"))
+    return whole.unionByName(changed).toDF(*names, "removed_lines")

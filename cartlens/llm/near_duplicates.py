@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected_components
 from cartlens.llm.spans import code_points, mixed, span_hashes
+from cartlens.llm.key_filter import with_likely
 from cartlens.llm.storage import shuffle_partitions, stored
 
 WORDS = 5
@@ -293,8 +294,9 @@ def near_duplicates(
         roots.select(F.col("root").alias("set_id"), F.col("root").alias("cluster")).distinct()
     )
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    clustered = members.join(sizes, "cluster").join(sets.select("set_id", "copies"), "set_id")
+    clustered = stored(members.join(sizes, "cluster").join(sets.select("set_id", "copies"), "set_id"), "clustered")
     texts = source.withColumnRenamed("doc_id", "set_id").dropna()
+    texts = with_likely(texts, ["set_id"], clustered.select("set_id")).where("likely").drop("likely")
     found = stored(_exact_links(clustered.join(texts, "set_id").dropDuplicates(["set_id"]), similarity), "exact-links")
     classes = connected_components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
