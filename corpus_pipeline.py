@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that go on. A stage's
 result is written as Parquet below ``spark.checkpoint.dir`` and read back by the next one, so
 a lost executor never repeats an earlier stage. The last stage returns the packed layout.
+Documents need the columns ``doc_id``, ``text`` and ``lang``; others are kept, and ``n_chars`` follows
+the text where it is there. No column may be named like :data:`ROW`.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from cartlens.llm import exact_dedup, language_id, near_duplicates, queries, secret_scan
 from cartlens.llm.storage import stored
 
-ROW = "row_number_in_stage"
+#: The number of a row while its stage runs.
+ROW = "corpus_pipeline_row_number"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +60,9 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def masked_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace passwords, keys and other secrets by a mark; every document stays."""
     masked = docs.withColumn("text", secret_scan.mask_secrets("text", secret_scan.learn_model(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
