@@ -26,7 +26,9 @@ UNKNOWN = "und"
 _GAP = 32
 #: Texts are bundled in groups of at most this many characters; a longer text is
 #: taken in pieces, whose bundles add up.
-_GROUP_CHARS = 1 << 19
+_GROUP_CHARS = 1 << 18
+#: Texts in a group, which each take a row of trigram counts.
+_GROUP_TEXTS = 512
 #: Trigram vectors that are in memory at once.
 _GRAM_BLOCK = 4096
 
@@ -100,7 +102,7 @@ def bundle_texts(texts: list[str], dims: int) -> np.ndarray:
         text = text.lower()
         for start in range(0, len(text), _GROUP_CHARS):
             piece = text[start : start + _GROUP_CHARS]
-            if chars + len(piece) > _GROUP_CHARS:
+            if chars + len(piece) > _GROUP_CHARS or len(pieces) == _GROUP_TEXTS:
                 flush()
                 pieces, owners, chars = [], [], 0
             pieces.append(piece)
@@ -132,7 +134,8 @@ def learn_profiles(
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
     sizes = rows.groupBy("language").count()
     share = (F.xxhash64("text") % 1_000_000 + 1_000_000) % 1_000_000 / 1_000_000
-    sample = rows.join(sizes, "language").where(share * F.col("count") < per_language)
+    # One row for each language goes to every task, so that no text is sent on before the sample is drawn.
+    sample = rows.join(F.broadcast(sizes), "language").where(share * F.col("count") < per_language)
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}

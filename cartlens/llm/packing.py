@@ -30,8 +30,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Separators that Python counts as white space and tokenizers do not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
-#: Words whose ids a worker remembers at a time; past it, the memory starts anew.
-_REMEMBERED = 800_000
+#: Bytes of words and their ids, about, that a worker remembers at a time; past it, the memory starts anew.
+_REMEMBERED = 128 << 20
+#: Bytes that a remembered word takes besides its letters.
+_ENTRY = 200
 
 
 class WordTokenizer:
@@ -57,6 +59,7 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
+        self.known_size = 0
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words that are in normal form already.
@@ -81,6 +84,8 @@ class WordTokenizer:
             known[word] = np.array(self.plain.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         for word, core in marked:
             known[word] = known[core] + known[word[len(core) :]]
+        # A letter takes up to four bytes, and about as many in its ids.
+        self.known_size += _ENTRY * (len(fresh) + len(marked)) + 8 * (sum(map(len, fresh)) + sum(len(word) for word, _ in marked))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, without special tokens."""
@@ -90,8 +95,9 @@ class WordTokenizer:
             batch = texts[start : start + 256]
             # A capital sigma's lower case must not depend on its place in the word.
             split = [unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split() for text in batch]
-            if len(known) > _REMEMBERED:
+            if self.known_size > _REMEMBERED:
                 known.clear()
+                self.known_size = 0
             self._learn(set().union(*split).difference(known))
             for text, words in zip(batch, split, strict=True):
                 if _ODD_SPACE.search(text):
