@@ -3,7 +3,7 @@
 ``data_dir`` is a folder holding one Parquet file per table
 (``departments.parquet``, ``aisles.parquet``, ``products.parquet``,
 ``shop_orders.parquet``, ``order_products_prior.parquet``,
-``order_products_train.parquet``, ``catalog_csv.parquet``). Each job reads the
+``order_products_train.parquet``, ``order_times.parquet``, ``catalog_csv.parquet``). Each job reads the
 tables it needs, builds the analysis lazily and returns the result; jobs that
 store tables (loads, reports, quarantine, cleaned tables, stream sinks) write
 under the session's shared folder (see :func:`cartlens.session.workspace`) and
@@ -18,7 +18,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.plans import affinity, baskets, customers, prediction, products, quality
+from cartlens.operators.sequences import frequent_sequences
+from cartlens.plans import (
+    affinity,
+    baskets,
+    clusters,
+    customers,
+    forecasts,
+    pair_updates,
+    prediction,
+    products,
+    quality,
+    retention,
+    suggestions,
+)
 from cartlens.plans.lines import order_lines, orphan_lines
 from cartlens.plans.report import basket_report
 from cartlens.session import database_name, shared_root, workspace
@@ -34,7 +47,7 @@ from cartlens.sources.tables import (
     save_tables,
     with_stored_orders,
 )
-from cartlens.streaming import ingest, penetration, product_counts
+from cartlens.streaming import hourly_orders, ingest, penetration, product_counts
 
 LINES_VIEW = "lines"
 
@@ -332,6 +345,84 @@ def frequent_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.frequent_itemsets(_lines(spark, data_dir))
 
 
+def incremental_pair_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with each product pair, counted for the prior lines and then updated from the train lines."""
+    out = workspace(spark, "incremental_pair_counts", data_dir)
+    t = read_tables(spark, data_dir)
+    for delivery in (t.replace(train=t.train.limit(0)), t.replace(prior=t.prior.limit(0))):
+        pair_updates.apply_delivery(order_lines(delivery), out)
+    return pair_updates.current_pair_counts(spark, out)
+
+
+# Suggestions, groups and customers who return.
+
+
+def product_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five products for each customer that they never bought."""
+    return suggestions.product_suggestions(_lines(spark, data_dir))
+
+
+def aisle_switching_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who bought from one aisle and then from another instead."""
+    return suggestions.aisle_switching(_lines(spark, data_dir))
+
+
+def purchase_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of departments that at least half of the customers follow."""
+    found = frequent_sequences(_lines(spark, data_dir), "user_id", "order_number", "department", 0.5)
+    return found.toDF("departments", "customer_count", "support")
+
+
+def customer_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in six groups by department shares; sizes and means are written beside the result."""
+    out = workspace(spark, "customer_clusters", data_dir)
+    found, described = clusters.customer_clusters(_lines(spark, data_dir))
+    _write(described, os.path.join(out, "clusters"))
+    return found
+
+
+def _order_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "order_times")
+
+
+def customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each starting month's customers who order in later months."""
+    return retention.customer_retention(read_table(spark, data_dir, "shop_orders"), _order_times(spark, data_dir))
+
+
+def product_trial_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product's first buyers who never ordered again."""
+    orders = read_table(spark, data_dir, "shop_orders")
+    return retention.product_trial_loss(_lines(spark, data_dir), orders, _order_times(spark, data_dir))
+
+
+def idle_customer_followup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers idle for two weeks or more, with their favourite products."""
+    orders = read_table(spark, data_dir, "shop_orders")
+    return retention.idle_customer_followup(_lines(spark, data_dir), orders, _order_times(spark, data_dir))
+
+
+def reorder_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product's buyers who have not bought it again, by days."""
+    return retention.reorder_survival(_lines(spark, data_dir), _order_times(spark, data_dir))
+
+
+def product_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected lines of each product in the next 28 days, and the same forecast for the last 28."""
+    return forecasts.product_demand_forecast(_lines(spark, data_dir), _order_times(spark, data_dir))
+
+
+def churn_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of no order in the next 30 days for each customer, and the same for the last 30."""
+    return forecasts.churn_risk(read_table(spark, data_dir, "shop_orders"), _order_times(spark, data_dir))
+
+
+def pantry_fillers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five pantry products for each cart that has reached ten items."""
+    t = read_tables(spark, data_dir)
+    return forecasts.pantry_fillers(t.orders, t.prior, t.train, t.products, t.departments)
+
+
 # Data quality and cleaning.
 
 
@@ -411,11 +502,14 @@ def load_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_tables(read_tables(spark, data_dir), database_name("orders", data_dir), location)
 
 
-def keyed_line_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both line tables bucketed by order; return the rows read back."""
+def keyed_line_layout_job(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """Store both line tables in ``buckets`` buckets by order; return the rows read back.
+
+    :func:`cartlens.sources.tables.keyed_lines` reads a stored table for analyses by order.
+    """
     location = workspace(spark, "keyed_line_layout", data_dir)
     return save_keyed_lines(
-        read_tables(spark, data_dir), database_name("keyed", data_dir), location
+        read_tables(spark, data_dir), database_name("keyed", data_dir), location, buckets
     )
 
 
@@ -470,6 +564,11 @@ def stream_product_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_counts.run_product_counts(spark, data_dir, out)
 
 
+def stream_hourly_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per clock hour kept current over the streamed order log."""
+    return hourly_orders.run_hourly_orders(spark, data_dir, workspace(spark, "stream_hourly_orders", data_dir))
+
+
 # Prediction.
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 DEPARTMENTS = StructType(
@@ -62,6 +63,13 @@ ORDER_LINES = StructType(
     ]
 )
 
+ORDER_TIMES = StructType(
+    [
+        StructField("order_id", LongType()),
+        StructField("ordered_at", TimestampNTZType()),
+    ]
+)
+
 CATALOG_CSV = StructType(
     [
         StructField("line_number", LongType()),
@@ -79,6 +87,9 @@ TABLE_SCHEMAS = {
     "order_products_train": ORDER_LINES,
 }
 
+# Tables beside the declared ones: a raw catalogue refresh and the log of order times.
+OTHER_SCHEMAS = {"catalog_csv": CATALOG_CSV, "order_times": ORDER_TIMES}
+
 # Declared primary keys.
 PRIMARY_KEYS = {
     "departments": ("department_id",),

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.sources.schemas import CATALOG_CSV, TABLE_SCHEMAS
+from cartlens.sources.schemas import OTHER_SCHEMAS, TABLE_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def table_path(path: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one declared table from ``path`` with its fixed schema."""
-    schema = CATALOG_CSV if name == "catalog_csv" else TABLE_SCHEMAS[name]
+    schema = (TABLE_SCHEMAS | OTHER_SCHEMAS)[name]
     return spark.read.schema(schema).parquet(table_path(path, name))
 
 
@@ -245,3 +245,12 @@ def save_keyed_lines(
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def keyed_lines(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """One line table as :func:`save_keyed_lines` stored it in ``database``.
+
+    Its rows lie by ``order_id``, so grouping them by order, or joining them with another table stored in as many
+    buckets, moves no row between tasks.
+    """
+    return spark.table(f"`{database}`.`{name}`")

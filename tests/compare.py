@@ -16,6 +16,7 @@ TABLES = (
     "order_products_prior",
     "order_products_train",
     "catalog_csv",
+    "order_times",
 )
 
 
