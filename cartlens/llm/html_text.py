@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 #: Elements that hold no text of the page itself.
 RAW_TAGS = frozenset("script style noscript template iframe textarea title svg".split())
 #: Elements around the article.
-SIDE_TAGS = frozenset("head nav header footer aside form menu dialog button select".split())
+SIDE_TAGS = frozenset("head nav header footer aside menu dialog button select".split())
 #: Words in a class, id or role that name a part around the article.
 SIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo banner nav navigation navbar menu "
@@ -43,7 +43,7 @@ LAYOUT_WORDS = frozenset(
     "widget wrap wrapper".split()
 )
 #: Side elements and names that do not end an article, as they stand within its text too.
-AMID_TAGS = frozenset("head form dialog button select".split())
+AMID_TAGS = frozenset("head dialog button select".split())
 AMID_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo banner notice notices cookie cookies consent alert "
     "popup modal newsletter subscribe form search login share sharing social".split()
@@ -161,12 +161,16 @@ def page_blocks(page: str) -> tuple[list[Block], dict[int, tuple[set[str], bool]
         if tag not in VOID_TAGS:
             number += 1
             side = bool(stack and stack[-1][2])
-            if not side and tag in SIDE_TAGS:
+            within = any(x[0] in ARTICLE_TAGS for x in stack)
+            # The header of an article holds its title.
+            if not side and tag in SIDE_TAGS and not (tag == "header" and within):
                 side = True
                 if tag not in AMID_TAGS:
                     blocks.append(((), "", ""))
-            within = any(x[0] in ARTICLE_TAGS for x in stack)
-            if not side and (names := _side_names(tag, token[3], within)):
+            names = set() if side else _side_names(tag, token[3], within)
+            if tag == "form" and not side:  # some pages are one form, so it is judged by its text like a name
+                names.add("form")
+            if names:
                 if tag in INLINE_TAGS:
                     side = True
                 else:

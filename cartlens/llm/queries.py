@@ -91,7 +91,14 @@ def document_shards(spark: SparkSession, data_dir: str, count: int = 8) -> DataF
         F.xxhash64("source").alias("source"),
         F.xxhash64(text).alias("text_hash"),
     )
-    dimensions = {"lang": F.col("lang"), "source": F.col("source"), "length": F.log2("size")}
+    # Copies of a text can differ in language and source. With those of one of them, they stay together.
+    docs = stored(docs, "sized-documents")
+    unlike = (F.min(F.struct("lang", "source")) != F.max(F.struct("lang", "source"))) & (F.count(F.lit(1)) > 1)
+    shared = docs.groupBy("text_hash").agg(F.min(F.struct("lang", "source")).alias("shared"), unlike.alias("unlike"))
+    shared = stored(shared.where("unlike").select("text_hash", "shared"), "unlike-copies")
+    docs = docs.join(shared, "text_hash", "left")
+    kind = {name: F.when(F.col("shared").isNull(), F.col(name)).otherwise(F.col("shared")[name]) for name in ("lang", "source")}
+    dimensions = {**kind, "length": F.log2("size")}
     placed = shards.tree_shards(docs, dimensions, F.col("size"), F.col("text_hash"), F.xxhash64("doc_id"), count)
     numbered = shards.number_rows(stored(placed.select("doc_id", "size", "text_crc32", "shard"), "shards"), "shard", "doc_id", "slot")
     return numbered.select(
