@@ -87,6 +87,11 @@ class WordTokenizer:
         # A letter takes up to four bytes, and about as many in its ids.
         self.known_size += _ENTRY * (len(fresh) + len(marked)) + 8 * (sum(map(len, fresh)) + sum(len(word) for word, _ in marked))
 
+    def forget(self) -> None:
+        """Free the memory that remembered words take."""
+        self.known.clear()
+        self.known_size = 0
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, without special tokens."""
         out = []
@@ -96,8 +101,7 @@ class WordTokenizer:
             # A capital sigma's lower case must not depend on its place in the word.
             split = [unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split() for text in batch]
             if self.known_size > _REMEMBERED:
-                known.clear()
-                self.known_size = 0
+                self.forget()
             self._learn(set().union(*split).difference(known))
             for text, words in zip(batch, split, strict=True):
                 if _ODD_SPACE.search(text):
@@ -110,7 +114,7 @@ class WordTokenizer:
 
 @cache
 def _word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a worker process, with the words it remembers."""
+    """One tokenizer for all tasks of a worker process."""
     return WordTokenizer(definition)
 
 
@@ -153,6 +157,8 @@ def cut_into_pieces(
                     part = ids[start : start + capacity * 4]
                     rows.append((doc, piece, start // 4, len(part) // 4, part))
             yield pd.DataFrame(rows, columns=schema.names)
+        # The worker may go on to other work.
+        encoder.forget()
 
     source = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     return source.mapInPandas(cut, schema)
