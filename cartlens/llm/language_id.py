@@ -29,6 +29,8 @@ _GAP = 32
 _GROUP_CHARS = 1 << 18
 #: Texts in a group, which each take a row of trigram counts.
 _GROUP_TEXTS = 512
+#: Texts whose vectors are in memory at once.
+_PART_TEXTS = 1024
 #: Trigram vectors that are in memory at once.
 _GRAM_BLOCK = 4096
 
@@ -162,17 +164,23 @@ def identify_language(text: Column | str, profiles: LanguageProfiles) -> Column:
     """A struct of ``language`` and ``score`` (the cosine, at least 0) for every text."""
     dims = profiles.vectors.shape[1]
 
+    def find(texts: list[str]) -> pd.DataFrame:
+        bundles = bundle_texts(texts, dims)
+        known = np.abs(bundles).sum(axis=1) > 0
+        names = np.full(len(texts), UNKNOWN, dtype=object)
+        scores = np.zeros(len(texts))
+        if profiles.languages and known.any():
+            cosine = _unit(bundles[known]) @ profiles.vectors.T
+            names[known] = np.array(profiles.languages, dtype=object)[cosine.argmax(axis=1)]
+            scores[known] = cosine.max(axis=1).clip(0, 1)
+        return pd.DataFrame({"language": names, "score": scores})
+
     @F.pandas_udf("language string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            bundles = bundle_texts(texts.fillna("").tolist(), dims)
-            known = np.abs(bundles).sum(axis=1) > 0
-            names = np.full(len(texts), UNKNOWN, dtype=object)
-            scores = np.zeros(len(texts))
-            if profiles.languages and known.any():
-                cosine = _unit(bundles[known]) @ profiles.vectors.T
-                names[known] = np.array(profiles.languages, dtype=object)[cosine.argmax(axis=1)]
-                scores[known] = cosine.max(axis=1).clip(0, 1)
-            yield pd.DataFrame({"language": names, "score": scores})
+            listed = texts.fillna("").tolist()
+            # A part at a time, as each text takes a vector of its own.
+            parts = [find(listed[start : start + _PART_TEXTS]) for start in range(0, len(listed), _PART_TEXTS)]
+            yield pd.concat(parts, ignore_index=True) if parts else find([])
 
     return identify(text)
