@@ -40,7 +40,9 @@ BANDS, BAND_VALUES = 24, 5
 #: Values that are compared before each decision on a pair.
 _STEP = 20
 _BLOCK = 2000
-_PAIRS_AT_ONCE = 400_000
+_PAIRS_AT_ONCE = 100_000
+#: Rows of a group whose links are judged at a time.
+_TILE = 256
 _ODD = np.random.default_rng(5).integers(0, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -142,9 +144,11 @@ def _likely(left: np.ndarray, right: np.ndarray, values: np.ndarray, needed: tup
     return left, right
 
 
-def _roots(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
-    """The first row of every row's component."""
-    root = np.arange(count)
+def _joined(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first row of every row's component, when more links are added to those of ``root``."""
+    rows = np.flatnonzero(root != np.arange(len(root)))
+    left, right = np.concatenate([rows, left]), np.concatenate([root[rows], right])
+    root = np.arange(len(root))
     while True:
         least = np.minimum(root[left], root[right])
         lower = root.copy()
@@ -186,7 +190,7 @@ def _in_blocks(members: DataFrame, key: str) -> DataFrame:
         .withColumn("side", F.when(F.col("own") == F.col("other"), -1).otherwise((F.col("own") < F.col("other")).cast("int")))
         .drop("own", "other", "n")
         .repartition(shuffle_partitions(members), key, "low", "high")
-        .sortWithinPartitions(key, "low", "high", "set_id")
+        .sortWithinPartitions(key, "low", "high", "side", "set_id")
     )
 
 
@@ -200,23 +204,19 @@ def _candidate_links(sets: DataFrame, similarity: float, tolerance: float) -> Da
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in _whole_groups(batches, ["band", "low", "high"]):
             values = np.frombuffer(b"".join(rows["signature"]), dtype="<u4").reshape(len(rows), -1)
-            found = [_likely(a, b, values, needed) for a, b in _pairs(starts, rows["side"].to_numpy())]
-            yield _forest(rows["set_id"].to_numpy(), found)
+            root = np.arange(len(rows))
+            for a, b in _pairs(starts, rows["side"].to_numpy()):
+                # Rows that links connect already need no further one.
+                apart = root[a] != root[b]
+                root = _joined(root, *_likely(a[apart], b[apart], values, needed))
+            ids, moved = rows["set_id"].to_numpy(), root != np.arange(len(rows))
+            yield pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})
 
     return members.select("band", "low", "high", "side", "set_id", "signature").mapInPandas(compare, "a long, b long")
 
 
-def _forest(ids: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-    """One link for every row that is not the first of its component."""
-    root = np.arange(len(ids))
-    if pairs:
-        root = _roots(*(np.concatenate(side) for side in zip(*pairs, strict=True)), len(ids))
-    moved = root != np.arange(len(ids))
-    return pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})
-
-
-def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """The number of common members of every two sets."""
+def _shared_counts(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
+    """The number of common members of every set in ``left`` with every one in ``right``."""
     owner = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
     _, member, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = count > 1
@@ -225,16 +225,41 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     owner, member = owner[keep], place[member[keep]]
     order = np.argsort(member, kind="stable")
     owner, member = owner[order], member[order]
-    out = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for start in range(0, int(common.sum()), 4096):
-        first, end = np.searchsorted(member, [start, start + 4096])
+    out = np.zeros((len(sets[left]), len(sets[right])), dtype=np.float32)
+    for start in range(0, int(common.sum()), 1024):
+        first, end = np.searchsorted(member, [start, start + 1024])
         width = int(member[end - 1]) - start + 1
         there = np.zeros((len(sets), width), dtype=np.float32)
         there[owner[first:end], member[first:end] - start] = 1
-        out += there @ there.T
+        out += there[left] @ there[right].T
     return out
 
 
+def _group_links(sets: list[np.ndarray], copies: np.ndarray, sides: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For every set of a group the documents it is linked with, and the first row of its component.
+
+    The rows of one block come before those of the other.
+    """
+    sizes = np.array([len(each) for each in sets])
+    links, root = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
+    one_block = sides[0] < 0
+    middle = int(np.searchsorted(sides, 1))
+    left, right = (slice(0, len(sets)),) * 2 if one_block else (slice(0, middle), slice(middle, len(sets)))
+    shared = _shared_counts(sets, left, right)
+    for start in range(0, len(shared), _TILE):
+        common = shared[start : start + _TILE]
+        at = slice(start, start + len(common))
+        linked = common >= similarity * (sizes[at, None] + sizes[right] - common) - 1e-6
+        if one_block:
+            linked[np.arange(len(common)), np.arange(at.start, at.stop)] = False
+        else:
+            links[right] += copies[at] @ linked
+        links[at] += linked @ copies[right]
+        a, b = np.nonzero(linked & (root[at, None] != root[right]))
+        root = _joined(root, a + start, b + right.start)
+    return links, root
+
+
 def _exact_links(clusters: DataFrame, similarity: float) -> DataFrame:
     """For every member of a cluster, ``links``: the documents it is linked with.
 
@@ -244,18 +269,12 @@ def _exact_links(clusters: DataFrame, similarity: float) -> DataFrame:
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in _whole_groups(batches, ["cluster", "low", "high"]):
             ids, copies, sides = (rows[c].to_numpy() for c in ("set_id", "copies", "side"))
-            grams = [shingles(text) for text in rows["text"]]
-            sizes = np.array([len(each) for each in grams])
-            links = np.zeros(len(rows), dtype=np.int64)
-            root = np.arange(len(rows))
+            links, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
             for first, end in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
                 at = slice(first, end)
-                common = _shared_counts(grams[at])
-                linked = common >= similarity * (sizes[at, None] + sizes[at] - common) - 1e-6
-                linked &= (sides[at, None] < 0) | (sides[at, None] != sides[at])
-                np.fill_diagonal(linked, False)
-                links[at] = linked @ copies[at]
-                root[at] = first + _roots(*np.nonzero(linked), end - first)
+                grams = [shingles(text) for text in rows["text"].iloc[at]]
+                links[at], roots = _group_links(grams, copies[at], sides[at], similarity)
+                root[at] = first + roots
             yield pd.DataFrame({"set_id": ids, "root": ids[root], "links": links})
 
     members = _in_blocks(clusters, "cluster")
