@@ -16,6 +16,7 @@ empty text. Of equal texts the row with the largest id stays.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from cartlens.llm.fuse_filter import build_filter, may_contain
 from cartlens.llm.key_filter import with_likely
 from cartlens.llm.storage import stored
+from cartlens.llm.worker_memory import returns_memory
 
 
 #: Texts for each filter, and for each task that screens arriving ones.
@@ -44,9 +46,11 @@ class Snapshot:
 
 def _digest(text: Column | str) -> Column:
     @F.pandas_udf("binary")
-    def digest(texts: pd.Series) -> pd.Series:
-        # Bytes are lower-cased in the range A to Z alone.
-        return texts.map(lambda t: hashlib.sha256((t or "").encode("utf-8", "surrogatepass").lower()).digest())
+    @returns_memory
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            # Bytes are lower-cased in the range A to Z alone.
+            yield texts.map(lambda t: hashlib.sha256((t or "").encode("utf-8", "surrogatepass").lower()).digest())
 
     return digest(text)
 

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.worker_memory import returns_memory
+
 UNKNOWN = "und"
 _GAP = 32
 #: Texts are bundled in groups of at most this many characters; a longer text is
@@ -139,6 +141,7 @@ def learn_profiles(
     # One row for each language goes to every task, so that no text is sent on before the sample is drawn.
     sample = rows.join(F.broadcast(sizes), "language").where(share * F.col("count") < per_language)
 
+    @returns_memory
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -176,6 +179,7 @@ def identify_language(text: Column | str, profiles: LanguageProfiles) -> Column:
         return pd.DataFrame({"language": names, "score": scores})
 
     @F.pandas_udf("language string, score double")
+    @returns_memory
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             listed = texts.fillna("").tolist()

@@ -34,6 +34,7 @@ from cartlens.llm.components import connected_components
 from cartlens.llm.spans import code_points, mixed, span_hashes
 from cartlens.llm.key_filter import with_likely
 from cartlens.llm.storage import shuffle_partitions, stored
+from cartlens.llm.worker_memory import returns_memory
 
 WORDS = 5
 BANDS, BAND_VALUES = 24, 5
@@ -201,6 +202,7 @@ def _candidate_links(sets: DataFrame, similarity: float, tolerance: float) -> Da
     members = _in_blocks(keys.join(shared, "band").join(sets.select("set_id", "signature"), "set_id"), "band")
     needed = least_matches(similarity, tolerance)
 
+    @returns_memory
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in _whole_groups(batches, ["band", "low", "high"]):
             values = np.frombuffer(b"".join(rows["signature"]), dtype="<u4").reshape(len(rows), -1)
@@ -266,6 +268,7 @@ def _exact_links(clusters: DataFrame, similarity: float) -> DataFrame:
     ``root`` is the first member of its component in the group at hand.
     """
 
+    @returns_memory
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in _whole_groups(batches, ["cluster", "low", "high"]):
             ids, copies, sides = (rows[c].to_numpy() for c in ("set_id", "copies", "side"))
@@ -295,7 +298,12 @@ def near_duplicates(
     counts; it is spread over tasks.
     """
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sketch = F.pandas_udf(_sketches, "digest binary, bands array<long>, signature binary")
+
+    @F.pandas_udf("digest binary, bands array<long>, signature binary")
+    @returns_memory
+    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from map(_sketches, batches)
+
     sketches = stored(source.withColumn("sketch", sketch("text")).select("doc_id", "sketch.*"), "sketches")
     sets = stored(
         sketches.dropna(subset=["doc_id", "digest"])

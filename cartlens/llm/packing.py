@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, pre_tokenizers
 
+from cartlens.llm.worker_memory import returns_memory
+
 #: Separators that Python counts as white space and tokenizers do not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 #: Bytes of words and their ids, about, that a worker remembers at a time; past it, the memory starts anew.
@@ -147,6 +149,7 @@ def cut_into_pieces(
         ]
     )
 
+    @returns_memory
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _word_tokenizer(definition)
         for batch in batches:
@@ -214,6 +217,7 @@ def pack_pieces(
     groups = max(1, ceil(pieces.count() / group_pieces))
     schema = T.StructType([*pieces.schema, *(T.StructField(n, T.LongType()) for n in ("sequence_id", "offset"))])
 
+    @returns_memory
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packers: dict[int, OpenSequences] = {}
         for batch in batches:
