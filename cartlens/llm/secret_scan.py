@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.storage import stored
+from cartlens.llm.worker_memory import returns_memory
 
 PATTERN_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "model"
@@ -294,8 +295,10 @@ def mask_secrets(text: Column | str, model: ChainModel | None, mask: str = "[sec
     """Every text with its secrets replaced by ``mask``; overlapping ones count as one."""
 
     @F.pandas_udf("string")
-    def masked(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: t if t is None else _masked(t, secret_spans(t, model), mask))
+    @returns_memory
+    def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(lambda t: t if t is None else _masked(t, secret_spans(t, model), mask))
 
     return masked(text)
 
