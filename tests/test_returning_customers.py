@@ -16,6 +16,7 @@ import numpy as np
 from cartlens.operators.sequences import frequent_sequences
 from cartlens.plans.clusters import customer_clusters
 from cartlens.plans.pair_updates import apply_delivery, current_pair_counts
+from cartlens.session import shared_root
 from cartlens.streaming.hourly_orders import current_hourly_orders, start_hourly_orders
 
 
@@ -45,6 +46,17 @@ def test_frequent_sequences_equal_a_full_search(spark):
     assert frequent_sequences(visits.limit(0), "u", "n", "item", 0.3).count() == 0
 
 
+def test_longer_sequences_store_no_further_histories(spark):
+    def stored_steps(longest: int) -> int:
+        folder = os.path.join(shared_root(spark).removeprefix("file:"), "cartlens", "steps")
+        before = len(os.listdir(folder)) if os.path.isdir(folder) else 0
+        visits = spark.createDataFrame([(u, n, "a") for u in range(3) for n in range(longest)], "u long, n int, item string")
+        assert frequent_sequences(visits, "u", "n", "item", 1.0).count() == longest
+        return len(os.listdir(folder)) - before
+
+    assert stored_steps(6) == stored_steps(1)
+
+
 def test_pair_counts_follow_deliveries(spark, tmp_path):
     folder = str(tmp_path)
     orders: dict[int, set[int]] = {}
