@@ -7,14 +7,14 @@ a repeated order header repeats the line. ``orphan_lines`` sets the dropped
 lines aside with the reason.
 
 Join plan: the line tables are the fact and every join keeps them on the
-streaming side: products on ``product_id`` first, then aisles and
-departments (each joined directly, so size estimates stay those of the small
-tables), and the order headers on ``order_id`` last, so that the result
-leaves the join hash-partitioned by ``order_id`` whenever that join shuffles. Per-order
-aggregations downstream (basket sizes, department flags, aisle sets) then need
-no further exchange. Spark picks broadcast or sort-merge joins from the size
-of each side, and adaptive execution splits a hot product key (one staple can
-sit in most baskets) across tasks.
+streaming side. Order headers come first, on ``order_id``, while a line is only a few
+numbers; names are attached after the one shuffle that this join needs. Long inputs are
+dealt by order to as many tasks as their length asks for (see :func:`dealt_by`),
+so what one task sorts and groups stays the same as tables grow. Where
+products, aisles and departments are broadcast, the result stays
+hash-partitioned by ``order_id``, and per-order aggregations downstream (basket
+sizes, department flags, aisle sets) need no further exchange. Spark picks broadcast or
+sort-merge joins from the size of each side.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ LINE_COLUMNS = (
     "department",
 )
 
+# Sorting and grouping so many lines takes a task a few hundred MB of memory.
+LINES_PER_TASK = 1_000_000
+
 PRIOR = "order_products_prior"
 TRAIN = "order_products_train"
 
@@ -65,6 +68,16 @@ def tagged_line_rows(tables: Tables) -> DataFrame:
     )
 
 
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """``rows``, dealt by ``key`` to tasks of about ``LINES_PER_TASK`` rows; fewer than two tasks' rows stay where they are.
+
+    Line tables compress so well that a share of them of the usual size in bytes can hold tens of millions of
+    rows, and sorting and grouping these takes gigabytes.
+    """
+    tasks = rows.count() // LINES_PER_TASK
+    return rows.repartition(tasks + 1, key) if tasks > 1 else rows
+
+
 def order_lines(tables: Tables, view_name: str | None = None) -> DataFrame:
     """Every line of both line tables with its order, product, aisle and department.
 
@@ -72,11 +85,11 @@ def order_lines(tables: Tables, view_name: str | None = None) -> DataFrame:
     view of that name for SQL users and later jobs.
     """
     lines = (
-        all_line_rows(tables)
+        dealt_by(all_line_rows(tables), "order_id")
+        .join(tables.orders, "order_id")
         .join(tables.products, "product_id")
         .join(tables.aisles, "aisle_id")
         .join(tables.departments, "department_id")
-        .join(tables.orders, "order_id")
         .select(*LINE_COLUMNS)
     )
     if view_name:
