@@ -68,7 +68,8 @@ def start_hourly_orders(
             # An hour that all orders left stays as 0, so that every version has a row once one had.
             changes = changes.unionByName(spark.read.schema(_TOTALS).parquet(os.path.join(folder, f"batch_id={batch_id - 1}")))
         totals = changes.groupBy("hour_start").agg(F.sum("order_count").alias("order_count"))
-        write_batch_part(totals.coalesce(1), folder, batch_id)
+        # Only the totals meet in one task; a coalesce would also have it group the changes of all others.
+        write_batch_part(totals.repartition(1), folder, batch_id)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlens.plans import lines
 from cartlens.plans.lines import order_lines
 from cartlens.sources.tables import read_tables
+from cartlens.streaming import hourly_orders
 
 
 @pytest.fixture
@@ -21,3 +22,14 @@ def test_order_lines_of_a_task_are_bounded(spark, data_root, short_tasks):
     found = order_lines(read_tables(spark, os.path.join(data_root, "sf0.001")))
     shares = [row["count"] for row in found.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(shares) > 5000 and max(shares) < 1500
+
+
+def test_hourly_totals_alone_meet_in_one_task(spark, tmp_path, monkeypatch, capsys):
+    write = hourly_orders.write_batch_part
+    monkeypatch.setattr(hourly_orders, "write_batch_part", lambda df, *more: (df.explain(), write(df, *more)))
+    log = spark.createDataFrame([(1, "2024-05-01 10:20:00"), (2, "2024-05-01 10:40:00")], "order_id long, t string")
+    log.select("order_id", F.col("t").cast("timestamp_ntz").alias("ordered_at")).write.parquet(str(tmp_path / "log"))
+    hourly_orders.start_hourly_orders(spark, str(tmp_path / "log"), str(tmp_path / "out")).awaitTermination()
+    assert [row["order_count"] for row in hourly_orders.current_hourly_orders(spark, str(tmp_path / "out")).collect()] == [2]
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Coalesce" not in plan
