@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.stored import stored
+from cartlens.plans.lines import dealt_by
 from cartlens.plans.retention import customer_orders, last_day, order_dates
 
 
@@ -135,7 +136,7 @@ def pantry_fillers(
     owners = orders.groupBy("order_id").agg(F.min("user_id").alias("user_id"))
     carts = stored(carts.select("order_id", "held").join(owners, "order_id", "left"), "open-carts")
 
-    closed = prior.select("order_id", "product_id").distinct().join(train.select("order_id").distinct(), "order_id", "left_anti")
+    closed = dealt_by(prior.select("order_id", "product_id"), "order_id").distinct().join(train.select("order_id").distinct(), "order_id", "left_anti")
     sold = stored(closed.join(shelf, "product_id").join(owners, "order_id", "left"), "shelf-purchases")
     closed_orders = closed.agg(F.count_distinct("order_id")).first()[0]
     popular = stored(
