@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.plans.lines import dealt_by
 from cartlens.sources.tables import read_table
 from cartlens.streaming.sources import line_streams, read_or_empty, table_glob, write_batch_part
 
@@ -36,7 +37,7 @@ def validate_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     """
     order_keys = orders.select("order_id").distinct().withColumn("_order_ok", F.lit(True))
     product_keys = products.select("product_id").distinct().withColumn("_product_ok", F.lit(True))
-    checked = lines.join(order_keys, "order_id", "left").join(product_keys, "product_id", "left")
+    checked = dealt_by(lines, "order_id").join(order_keys, "order_id", "left").join(product_keys, "product_id", "left")
     reason = F.when(F.col("_order_ok").isNull(), F.lit("unknown_order")).when(
         F.col("_product_ok").isNull(), F.lit("unknown_product")
     )
