@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.stored import stored
 from cartlens.plans.affinity import PRODUCT_ASSOCIATION_RULES_SQL, product_association_rules
-from cartlens.plans.lines import over_lines
+from cartlens.plans.lines import dealt_by, over_lines
 
 
 def product_suggestions(lines: DataFrame, min_support: float = 0.001, n: int = 5) -> DataFrame:
@@ -67,7 +67,10 @@ def aisle_switching(lines: DataFrame) -> DataFrame:
     its set of aisles and meets the next one in a window over the customer's orders, so no order
     is joined with another. Switches are made distinct for each customer before they are counted.
     """
-    numbered = lines.where(F.col("order_number").isNotNull())
+    numbered = lines.where(F.col("order_number").isNotNull()).select("user_id", "order_number", "aisle")
+    # By customer at once: their orders, the next ones and the distinct switches then stay in one task.
+    # Stored first, so that counting the rows does not join them twice.
+    numbered = dealt_by(stored(numbered, "numbered-aisles"), "user_id")
     visits = numbered.groupBy("user_id", "order_number").agg(F.collect_set("aisle").alias("aisles"))
     following = F.lead("aisles").over(Window.partitionBy("user_id").orderBy("order_number"))
     steps = visits.withColumn("next_aisles", following).where(F.col("next_aisles").isNotNull())

@@ -7,10 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.plans import lines
+from cartlens.plans import forecasts, lines, prediction, suggestions
 from cartlens.plans.lines import order_lines
-from cartlens.sources.tables import read_tables
-from cartlens.streaming import hourly_orders
+from cartlens.sources.tables import read_table, read_tables
+from cartlens.streaming import hourly_orders, ingest
 
 
 @pytest.fixture
@@ -33,3 +33,24 @@ def test_hourly_totals_alone_meet_in_one_task(spark, tmp_path, monkeypatch, caps
     assert [row["order_count"] for row in hourly_orders.current_hourly_orders(spark, str(tmp_path / "out")).collect()] == [2]
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "Coalesce" not in plan
+
+
+def test_long_tables_are_dealt_by_their_key(spark, data_root, short_tasks, capsys):
+    folder = os.path.join(data_root, "sf0.001")
+    tables = read_tables(spark, folder)
+    view = order_lines(tables)
+    suggestions.aisle_switching(view).explain()
+    assert "hashpartitioning(user_id" in next(x for x in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in x)
+    prediction.reorder_candidates(tables).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    ingest.validate_lines(tables.prior.withColumn("source_table", F.lit("a")), read_table(spark, folder, "shop_orders"), tables.products).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_earlier_carts_are_dealt_by_order(spark, data_root, short_tasks, monkeypatch):
+    dealt = []
+    deal = forecasts.dealt_by
+    monkeypatch.setattr(forecasts, "dealt_by", lambda rows, key: dealt.append(key) or deal(rows, key))
+    t = read_tables(spark, os.path.join(data_root, "sf0.001"))
+    assert forecasts.pantry_fillers(t.orders, t.prior, t.train, t.products, t.departments).count() > 0
+    assert dealt == ["order_id"]
