@@ -68,13 +68,14 @@ def tagged_line_rows(tables: Tables) -> DataFrame:
     )
 
 
-def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+def dealt_by(rows: DataFrame, key: str, length: int | None = None) -> DataFrame:
     """``rows``, dealt by ``key`` to tasks of about ``LINES_PER_TASK`` rows; fewer than two tasks' rows stay where they are.
 
     Line tables compress so well that a share of them of the usual size in bytes can hold tens of millions of
-    rows, and sorting and grouping these takes gigabytes.
+    rows, and sorting and grouping these takes gigabytes. ``length`` stands for the number of rows where the
+    caller knows it, or knows how many lines the rows hold.
     """
-    tasks = rows.count() // LINES_PER_TASK
+    tasks = (rows.count() if length is None else length) // LINES_PER_TASK
     return rows.repartition(tasks + 1, key) if tasks > 1 else rows
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.ratios import pct, pct_sql
-from cartlens.plans.lines import over_lines
+from cartlens.operators.stored import stored
+from cartlens.plans.lines import dealt_by, over_lines
 
 
 def order_dates(order_times: DataFrame) -> DataFrame:
@@ -93,9 +94,14 @@ GROUP BY g.cohort_month, g.months_since, g.cohort_size
 
 
 def purchase_times(lines: DataFrame, order_times: DataFrame) -> DataFrame:
-    """When each customer bought each product, in one row for each order: ``user_id, product_id, ordered_at``."""
+    """When each customer bought each product, in one row for each order: ``user_id, product_id, ordered_at``.
+
+    The rows are dealt by customer, so what is grouped by customer and product next stays in its task.
+    They are stored first, so that counting them does not join the lines twice.
+    """
     bought = lines.select("order_id", "user_id", "product_id").distinct()
-    return bought.join(order_dates(order_times), "order_id").select("user_id", "product_id", "ordered_at")
+    dated = bought.join(order_dates(order_times), "order_id").select("user_id", "product_id", "ordered_at")
+    return dealt_by(stored(dated, "purchase-times"), "user_id")
 
 
 def product_trial_loss(lines: DataFrame, orders: DataFrame, order_times: DataFrame, window_days: int = 30) -> DataFrame:

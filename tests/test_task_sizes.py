@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.plans import forecasts, lines, prediction, suggestions
+from cartlens.operators import itemsets
+from cartlens.plans import affinity, forecasts, lines, pair_updates, prediction, retention, suggestions
 from cartlens.plans.lines import order_lines
 from cartlens.sources.tables import read_table, read_tables
 from cartlens.streaming import hourly_orders, ingest
@@ -54,3 +55,15 @@ def test_earlier_carts_are_dealt_by_order(spark, data_root, short_tasks, monkeyp
     t = read_tables(spark, os.path.join(data_root, "sf0.001"))
     assert forecasts.pantry_fillers(t.orders, t.prior, t.train, t.products, t.departments).count() > 0
     assert dealt == ["order_id"]
+
+
+def dealt_keys(df, capsys) -> list[str]:
+    """The keys by which the plan of ``df`` deals rows to a stated number of tasks."""
+    df.explain()
+    return [x.split("hashpartitioning(")[1].split("#")[0] for x in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in x]
+
+
+def test_first_purchases_are_dealt_by_customer(spark, data_root, short_tasks, capsys):
+    t = read_tables(spark, os.path.join(data_root, "sf0.001"))
+    times = read_table(spark, os.path.join(data_root, "sf0.001"), "order_times")
+    assert dealt_keys(retention.product_trial_loss(order_lines(t), t.orders, times), capsys) == ["user_id"]
