@@ -67,3 +67,9 @@ def test_first_purchases_are_dealt_by_customer(spark, data_root, short_tasks, ca
     t = read_tables(spark, os.path.join(data_root, "sf0.001"))
     times = read_table(spark, os.path.join(data_root, "sf0.001"), "order_times")
     assert dealt_keys(retention.product_trial_loss(order_lines(t), t.orders, times), capsys) == ["user_id"]
+
+
+def test_returns_to_a_product_are_dealt_by_customer(spark, data_root, short_tasks, capsys):
+    folder = os.path.join(data_root, "sf0.001")
+    found = retention.reorder_survival(order_lines(read_tables(spark, folder)), read_table(spark, folder, "order_times"))
+    assert set(dealt_keys(found, capsys)) == {"user_id"}
