@@ -148,10 +148,9 @@ def favourite_products(lines: DataFrame, n: int) -> DataFrame:
 
     Equal counts are ordered by product. Undated orders count.
     """
-    counts = lines.select("user_id", "product_id", "order_id").distinct().groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    # Spark keeps only the first n of each customer on either side of the shuffle.
+    # By customer at once: their counts and their first products then stay in one task.
+    bought = dealt_by(stored(lines.select("user_id", "product_id", "order_id").distinct(), "purchases"), "user_id")
+    counts = bought.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("orders"))
     by_count = Window.partitionBy("user_id").orderBy(F.desc("orders"), "product_id")
     first = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= n)
     listed = F.sort_array(F.collect_list(F.struct("place", "product_id")))["product_id"]

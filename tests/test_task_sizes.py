@@ -73,3 +73,8 @@ def test_returns_to_a_product_are_dealt_by_customer(spark, data_root, short_task
     folder = os.path.join(data_root, "sf0.001")
     found = retention.reorder_survival(order_lines(read_tables(spark, folder)), read_table(spark, folder, "order_times"))
     assert set(dealt_keys(found, capsys)) == {"user_id"}
+
+
+def test_favourites_are_dealt_by_customer(spark, data_root, short_tasks, capsys):
+    view = order_lines(read_tables(spark, os.path.join(data_root, "sf0.001")))
+    assert dealt_keys(retention.favourite_products(view, 3), capsys) == ["user_id"]
