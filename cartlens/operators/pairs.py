@@ -5,6 +5,9 @@ basket are generated inside the task that holds it (position ``i`` with every
 later position), so pairs never cross the network before the partial count.
 A basket with ``k`` distinct items yields exactly ``k(k-1)/2`` pairs, each once,
 named so that the first item sorts before the second.
+
+Items of baskets are stored once and dealt by basket to tasks of bounded length
+before they are paired, as a task makes several pairs of each item.
 """
 
 from __future__ import annotations
@@ -12,6 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.operators.stored import stored
+from cartlens.plans.lines import dealt_by
+
+
+def distinct_items(basket_items: DataFrame, basket_col: str, item_col: str) -> DataFrame:
+    """The distinct items of each basket, nulls included, stored for the several reads that counting needs."""
+    return stored(basket_items.select(basket_col, item_col).distinct(), "basket-items")
+
 
 def basket_sets(basket_items: DataFrame, basket_col: str, item_col: str) -> DataFrame:
     """One row per basket with its distinct non-null items in ascending order."""
@@ -93,17 +104,16 @@ def top_pair_counts(
     paired. Both bounds are scalar subqueries, so no value passes through the
     Spark driver, and the seed list holds a fixed number of items.
     """
-    items = basket_items.select(basket_col, item_col).filter(F.col(item_col).isNotNull()).distinct()
+    items = distinct_items(basket_items, basket_col, item_col).filter(F.col(item_col).isNotNull())
+    length = items.count()
     item_counts = items.groupBy(item_col).agg(F.count(F.lit(1)).alias("_n"))
     seed = item_counts.orderBy(F.desc("_n"), F.asc(item_col)).limit(_seed_size(n)).select(item_col)
-    seed_pairs = pair_counts(
-        items.join(F.broadcast(seed), item_col, "left_semi"), basket_col, item_col, "_a", "_b", "_c"
-    )
+    seeds = dealt_by(items.join(F.broadcast(seed), item_col, "left_semi"), basket_col, length)
+    seed_pairs = pair_counts(seeds, basket_col, item_col, "_a", "_b", "_c")
     kth = seed_pairs.orderBy(F.desc("_c")).limit(n).agg(
         F.when(F.count(F.lit(1)) < n, F.lit(0)).otherwise(F.min("_c")).alias("_bound")
     )
     candidates = item_counts.filter(F.col("_n") >= kth.scalar()).select(item_col)
-    counts = pair_counts(
-        items.join(candidates, item_col, "left_semi"), basket_col, item_col, first, second, count_name
-    )
+    paired = dealt_by(items.join(candidates, item_col, "left_semi"), basket_col, length)
+    counts = pair_counts(paired, basket_col, item_col, first, second, count_name)
     return top_pairs(counts, first, second, count_name, n, rank_name)

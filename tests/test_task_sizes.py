@@ -78,3 +78,8 @@ def test_returns_to_a_product_are_dealt_by_customer(spark, data_root, short_task
 def test_favourites_are_dealt_by_customer(spark, data_root, short_tasks, capsys):
     view = order_lines(read_tables(spark, os.path.join(data_root, "sf0.001")))
     assert dealt_keys(retention.favourite_products(view, 3), capsys) == ["user_id"]
+
+
+def test_paired_products_are_dealt_by_order(spark, data_root, short_tasks, capsys):
+    rows = read_tables(spark, os.path.join(data_root, "sf0.001")).prior
+    assert "order_id" in dealt_keys(affinity.product_affinity(rows), capsys)
