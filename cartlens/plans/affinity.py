@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.itemsets import frequent_itemsets as _frequent_itemsets
-from cartlens.operators.pairs import pair_counts, top_pair_counts, top_pairs
-from cartlens.plans.lines import over_lines
+from cartlens.operators.pairs import distinct_items, pair_counts, top_pair_counts, top_pairs
+from cartlens.plans.lines import dealt_by, over_lines
 
 
 def order_aisles(lines: DataFrame) -> DataFrame:
@@ -73,13 +73,15 @@ def association_rules(
     pairing (a pair is never more frequent than either item), then pairs
     below it. At most the mean basket size divided by ``min_support`` items remain.
     """
-    items = basket_items.select(basket_col, item_col).filter(F.col(item_col).isNotNull()).distinct()
-    baskets = basket_items.select(basket_col).distinct().agg(F.count(F.lit(1))).scalar()
+    found = distinct_items(basket_items, basket_col, item_col)
+    length = found.count()
+    baskets = dealt_by(found, basket_col, length).select(basket_col).distinct().agg(F.count(F.lit(1))).scalar()
+    items = found.filter(F.col(item_col).isNotNull())
     item_counts = items.groupBy(item_col).agg(F.count(F.lit(1)).alias("_n"))
     if min_support is not None:
         item_counts = item_counts.filter(F.col("_n") / baskets >= F.lit(min_support))
         items = items.join(item_counts.select(item_col), item_col, "left_semi")
-    pairs = pair_counts(items, basket_col, item_col, "_a", "_b", "pair_count")
+    pairs = pair_counts(dealt_by(items, basket_col, length), basket_col, item_col, "_a", "_b", "pair_count")
     if min_support is not None:
         pairs = pairs.filter(F.col("pair_count") / baskets >= F.lit(min_support))
     with_a = item_counts.select(F.col(item_col).alias("_a"), F.col("_n").alias("_na"))

@@ -83,3 +83,8 @@ def test_favourites_are_dealt_by_customer(spark, data_root, short_tasks, capsys)
 def test_paired_products_are_dealt_by_order(spark, data_root, short_tasks, capsys):
     rows = read_tables(spark, os.path.join(data_root, "sf0.001")).prior
     assert "order_id" in dealt_keys(affinity.product_affinity(rows), capsys)
+
+
+def test_products_of_rules_are_dealt_by_order(spark, data_root, short_tasks, capsys):
+    rows = read_tables(spark, os.path.join(data_root, "sf0.001")).prior
+    assert "order_id" in dealt_keys(affinity.product_association_rules(rows), capsys)
