@@ -88,3 +88,8 @@ def test_paired_products_are_dealt_by_order(spark, data_root, short_tasks, capsy
 def test_products_of_rules_are_dealt_by_order(spark, data_root, short_tasks, capsys):
     rows = read_tables(spark, os.path.join(data_root, "sf0.001")).prior
     assert "order_id" in dealt_keys(affinity.product_association_rules(rows), capsys)
+
+
+def test_aisles_of_rules_are_dealt_by_order(spark, short_tasks, capsys):
+    rows = spark.range(3000).select((F.col("id") % 500).alias("order_id"), (F.col("id") % 7).cast("string").alias("aisle"))
+    assert "order_id" in dealt_keys(affinity.aisle_association_rules(rows), capsys)
