@@ -8,8 +8,9 @@ a join on the basket key and the count is a partial aggregation; no single
 task sees all baskets of a popular item. Support is anti-monotone, so
 restricting extensions to frequent sets and frequent items loses nothing.
 
-Each level's occurrences are checkpointed to the session's checkpoint folder
-so the plan of level k does not replay levels 1..k-1. The loop runs once per
+Each level's occurrences are stored in the shared working folder
+so the plan of level k does not replay levels 1..k-1, and are dealt by basket to
+tasks of bounded length before they are extended. The loop runs once per
 itemset size and stops at the first size with no frequent set.
 """
 
@@ -18,6 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.operators.pairs import distinct_items
+from cartlens.operators.stored import stored
+from cartlens.plans.lines import dealt_by
+
 
 def frequent_itemsets(
     basket_items: DataFrame,
@@ -32,8 +37,8 @@ def frequent_itemsets(
     ``support`` (order_count divided by the number of baskets).
     """
     # The input (usually the order-line view with its joins) is evaluated once.
-    pairs = basket_items.select(basket_col, item_col).distinct().checkpoint()
-    baskets = pairs.select(basket_col).distinct().count()
+    pairs = distinct_items(basket_items, basket_col, item_col)
+    baskets = dealt_by(pairs, basket_col).select(basket_col).distinct().count()
     pairs = pairs.filter(F.col(item_col).isNotNull())
     if baskets == 0:
         return _empty(basket_items, item_col)
@@ -44,10 +49,11 @@ def frequent_itemsets(
     level = frequent(
         pairs.groupBy(item_col).agg(F.count(F.lit(1)).alias("order_count"))
     ).select(F.array(item_col).alias("items"), "order_count")
-    level = level.checkpoint()
+    level = stored(level, "frequent-items")
     results = [level]
     frequent_items = level.select(F.col("items")[0].alias(item_col))
-    kept = pairs.join(frequent_items, item_col, "left_semi").checkpoint()
+    kept = stored(pairs.join(frequent_items, item_col, "left_semi"), "kept-items")
+    length = kept.count()
     occurrences = kept.select(
         basket_col, F.array(item_col).alias("items"), F.col(item_col).alias("_last")
     )
@@ -55,17 +61,19 @@ def frequent_itemsets(
     while max_size is None or size < max_size:
         size += 1
         extended = (
-            occurrences.join(kept, basket_col)
+            dealt_by(occurrences, basket_col, length)
+            .join(dealt_by(kept, basket_col, length), basket_col)
             .filter(F.col(item_col) > F.col("_last"))
             .select(
                 basket_col,
                 F.concat("items", F.array(item_col)).alias("items"),
                 F.col(item_col).alias("_last"),
             )
-            .checkpoint()
         )
+        extended = stored(extended, "extended-sets")
+        length = max(length, extended.count())
         counts = frequent(extended.groupBy("items").agg(F.count(F.lit(1)).alias("order_count")))
-        counts = counts.checkpoint()
+        counts = stored(counts, "frequent-sets")
         if counts.isEmpty():
             break
         results.append(counts)

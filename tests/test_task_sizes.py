@@ -80,6 +80,17 @@ def test_favourites_are_dealt_by_customer(spark, data_root, short_tasks, capsys)
     assert dealt_keys(retention.favourite_products(view, 3), capsys) == ["user_id"]
 
 
+def test_itemsets_are_extended_in_bounded_tasks(spark, monkeypatch):
+    dealt = []
+    deal = itemsets.dealt_by
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 10)
+    monkeypatch.setattr(itemsets, "dealt_by", lambda rows, key, *length: dealt.append((key, *length)) or deal(rows, key, *length))
+    baskets = spark.createDataFrame([(basket, item) for basket in range(20) for item in range(3)], "basket long, item long")
+    found = itemsets.frequent_itemsets(baskets, "basket", "item", 0.5)
+    assert sorted((row["size"], row["order_count"]) for row in found.collect()) == [(1, 20)] * 3 + [(2, 20)] * 3 + [(3, 20)]
+    assert set(dealt) == {("basket",), ("basket", 60)}
+
+
 def test_paired_products_are_dealt_by_order(spark, data_root, short_tasks, capsys):
     rows = read_tables(spark, os.path.join(data_root, "sf0.001")).prior
     assert "order_id" in dealt_keys(affinity.product_affinity(rows), capsys)
