@@ -26,7 +26,7 @@ def product_suggestions(lines: DataFrame, min_support: float = 0.001, n: int = 5
     rules = product_association_rules(bought, min_support)
     best_first = F.sort_array(F.collect_list(F.struct((-F.col("confidence")).alias("rank"), F.col("consequent").alias("product_id"))))
     offers = stored(rules.groupBy(F.col("antecedent").alias("owned")).agg(best_first.alias("offers")), "offers")
-    customers = bought.groupBy("user_id").agg(F.collect_set("product_id").alias("basket"))
+    customers = dealt_by(bought, "user_id").groupBy("user_id").agg(F.collect_set("product_id").alias("basket"))
 
     def not_owned(offers: Column) -> Column:
         # As many more as the customer has products, since no more than these can drop out.

@@ -104,3 +104,8 @@ def test_products_of_rules_are_dealt_by_order(spark, data_root, short_tasks, cap
 def test_aisles_of_rules_are_dealt_by_order(spark, short_tasks, capsys):
     rows = spark.range(3000).select((F.col("id") % 500).alias("order_id"), (F.col("id") % 7).cast("string").alias("aisle"))
     assert "order_id" in dealt_keys(affinity.aisle_association_rules(rows), capsys)
+
+
+def test_suggestions_are_dealt_by_customer(spark, data_root, short_tasks, capsys):
+    view = order_lines(read_tables(spark, os.path.join(data_root, "sf0.001")))
+    assert dealt_keys(suggestions.product_suggestions(view), capsys) == ["user_id"]
