@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.stored import stored
+from cartlens.plans.lines import dealt_by
 from cartlens.streaming.sources import read_or_empty
 
 _ORDERS = "order_id long, products array<long>, version int"
@@ -57,9 +58,11 @@ def apply_delivery(lines: DataFrame, folder: str, corrected: bool = False) -> in
     merged = F.col("delivered") if corrected else F.array_union("old", "delivered")
     changed = joined.select("order_id", "old", F.array_sort(merged).alias("products")).where("old != products")
     changed = stored(changed, "changed-orders")
-    count = changed.count()
+    count, length = changed.agg(F.count(F.lit(1)), F.sum(F.size("old") + F.size("products"))).first()
     if count:
         version = _last_version(spark, folder) + 1
+        # A stored order takes a few bytes and makes many pairs, so orders are dealt by their lines.
+        changed = dealt_by(changed, "order_id", length)
         pairs = _signed_pairs(changed, "products", 1).unionByName(_signed_pairs(changed, "old", -1))
         sums = pairs.groupBy("product_id_1", "product_id_2").agg(F.sum("change").alias("change")).where("change != 0")
         sums.write.mode("overwrite").parquet(os.path.join(folder, "changes", f"version={version}"))

@@ -109,3 +109,14 @@ def test_aisles_of_rules_are_dealt_by_order(spark, short_tasks, capsys):
 def test_suggestions_are_dealt_by_customer(spark, data_root, short_tasks, capsys):
     view = order_lines(read_tables(spark, os.path.join(data_root, "sf0.001")))
     assert dealt_keys(suggestions.product_suggestions(view), capsys) == ["user_id"]
+
+
+def test_changed_orders_are_dealt_by_their_lines(spark, tmp_path, monkeypatch):
+    dealt = []
+    deal = pair_updates.dealt_by
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 10)
+    monkeypatch.setattr(pair_updates, "dealt_by", lambda rows, *more: dealt.append(more) or deal(rows, *more))
+    delivery = spark.createDataFrame([(order, product) for order in range(10) for product in range(4)], "order_id long, product_id long")
+    assert pair_updates.apply_delivery(delivery, str(tmp_path / "counts")) == 10
+    assert dealt == [("order_id", 40)]
+    assert {row["order_count"] for row in pair_updates.current_pair_counts(spark, str(tmp_path / "counts")).collect()} == {10}
