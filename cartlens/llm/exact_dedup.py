@@ -52,7 +52,8 @@ def _digest(text: Column | str) -> Column:
             # Bytes are lower-cased in the range A to Z alone.
             yield texts.map(lambda t: hashlib.sha256((t or "").encode("utf-8", "surrogatepass").lower()).digest())
 
-    return digest(text)
+    # Spark copies a deterministic function into filters on its result, and each copy takes a Python worker of its own.
+    return digest.asNondeterministic()(text)
 
 
 def normalised(text: Column | str) -> Column:

@@ -23,6 +23,7 @@ from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,8 @@ _ODD_SPACE = re.compile("[\x1c-\x1f]")
 _REMEMBERED = 128 << 20
 #: Bytes that a remembered word takes besides its letters.
 _ENTRY = 200
+#: Texts whose pieces leave a worker together.
+_PART_TEXTS = 1024
 
 
 class WordTokenizer:
@@ -150,21 +153,26 @@ def cut_into_pieces(
     )
 
     @returns_memory
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_tokenizer(definition)
         for batch in batches:
-            rows = []
-            for doc, ids in zip(batch["id"], encoder.encode(batch["text"].tolist()), strict=True):
-                ids += end
-                for piece, start in enumerate(range(0, len(ids), capacity * 4)):
-                    part = ids[start : start + capacity * 4]
-                    rows.append((doc, piece, start // 4, len(part) // 4, part))
-            yield pd.DataFrame(rows, columns=schema.names)
+            # A part at a time, so that few texts and their ids are in memory besides the batch.
+            for first in range(0, batch.num_rows, _PART_TEXTS):
+                texts = batch.slice(first, _PART_TEXTS)
+                rows = []
+                for doc, ids in enumerate(encoder.encode(texts["text"].to_pylist())):
+                    ids += end
+                    for piece, start in enumerate(range(0, len(ids), capacity * 4)):
+                        part = ids[start : start + capacity * 4]
+                        rows.append((doc, piece, start // 4, len(part) // 4, part))
+                owners, *columns = zip(*rows, strict=True)
+                types = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([texts["id"].take(pa.array(owners)), *map(pa.array, columns, types)], schema.names)
         # The worker may go on to other work.
         encoder.forget()
 
     source = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    return source.mapInPandas(cut, schema)
+    return source.mapInArrow(cut, schema)
 
 
 class OpenSequences:

@@ -220,7 +220,13 @@ def learn_model(docs: DataFrame, text: str = "text", sample_rows: int = 1_000, l
     and only the patterns are used.
     """
     texts = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]")).withColumn("draw", F.xxhash64("text"))
-    teaches = F.pandas_udf(lambda batch: batch.map(_teaches), "boolean")
+
+    @F.pandas_udf("boolean")
+    @returns_memory
+    def teaches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for each in batches:
+            yield each.map(_teaches)
+
     draws = stored(texts.select("draw", teaches("text").alias("teaches")), "secret-draws").distinct()
     with_secret = [row["draw"] for row in draws.where("teaches").orderBy("draw").limit(sample_rows // 2).collect()]
     if not with_secret:
@@ -228,6 +234,7 @@ def learn_model(docs: DataFrame, text: str = "text", sample_rows: int = 1_000, l
     others = [row["draw"] for row in draws.where("not teaches").orderBy("draw").limit(sample_rows).collect()]
     sample = texts.where(F.col("draw").isin(with_secret + others)).groupBy("draw").agg(F.first("text").alias("text"))
 
+    @returns_memory
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
